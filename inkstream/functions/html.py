@@ -15,13 +15,18 @@ deduplication so each stored text is converted once.
 from __future__ import annotations
 
 import re
+import sys
 from html.parser import HTMLParser
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code inside the UDF, so executors need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _WHITESPACE = re.compile(r"\s+")
 _SKIPPED = frozenset({"script", "style"})
 

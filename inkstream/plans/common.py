@@ -1,4 +1,4 @@
-"""Shared plumbing for jobs: table locations, run date, size-checked broadcast."""
+"""Shared plumbing for jobs: table locations, run date and work folders."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from inkstream.session import ensure_utc, new_work_dir
 from inkstream.sources.bronze import read_bronze_table
@@ -17,9 +16,6 @@ log = logging.getLogger("inkstream")
 # after the last landing covered by the stored tables, so reruns agree.
 DEFAULT_RUN_DATE = dt.date(2024, 7, 8)
 
-# Largest table, in rows, that is ever broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def table_path(root: str, name: str) -> str:
     """Location of a named table under a root folder of Parquet tables."""
@@ -36,18 +32,5 @@ def bronze(spark: SparkSession, root: str) -> DataFrame:
     return read_bronze_table(spark, table_path(root, "bronze_pages"))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only when the table is proven to hold at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the plain
-    DataFrame is returned and Spark shuffles (adaptive execution may still
-    broadcast it if its measured size is small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    log.info("not broadcasting: more than %d rows", max_rows)
-    return df
-
-
 def work_dir(spark: SparkSession, label: str) -> str:
     return new_work_dir(spark, label)

@@ -15,7 +15,7 @@ from inkstream.functions.times import utc_date
 from inkstream.operators.silver import build_tables, contract, null_key_mentions
 from inkstream.operators.versions import dedupe_versions, explode_results as explode_results_op
 from inkstream.operators.versions import explode_versions
-from inkstream.plans.common import DEFAULT_RUN_DATE, bronze, broadcast_if_small, log, work_dir
+from inkstream.plans.common import DEFAULT_RUN_DATE, bronze, log, work_dir
 from inkstream.sources.storage import write_table
 
 ENTITY_OF_TABLE = {"articles": "article", "article_content": "article", "authors": "author",
@@ -111,15 +111,18 @@ def load_sources(spark, root):
 def section_volume(articles: DataFrame, sections: DataFrame) -> DataFrame:
     """Articles and words per section and UTC publication day.
 
-    Articles are aggregated first and joined to the (small) sections
-    dimension afterwards, so the join sees one row per section and day.
+    Articles are aggregated first and joined to the sections dimension
+    afterwards, so the join sees one row per section and day. Both sides are
+    derived from the same scan here, so no size is known before it runs;
+    adaptive execution measures the aggregated sides and broadcasts the
+    smaller one at run time.
     """
     daily = (articles.where(F.col("publication_date").isNotNull())
              .groupBy("section_id", utc_date("publication_date").alias("day"), "source_system")
              .agg(F.count(F.lit(1)).alias("articles"),
                   F.coalesce(F.sum("wordcount"), F.lit(0)).cast("bigint").alias("words"),
                   F.count_if(F.col("wordcount").isNull()).alias("articles_without_count")))
-    names = broadcast_if_small(sections.select("section_id", "section_name"))
+    names = sections.select("section_id", "section_name")
     return daily.join(names, "section_id", "left").select(
         "section_id", "day", "source_system", "section_name", "articles", "words",
         "articles_without_count")

@@ -217,17 +217,26 @@ def dispatch(key: Column, choices: dict[str, Column], default: Column | None = N
     return expr.otherwise(default) if default is not None else expr
 
 
-def result_array_size(payload: Column, source: Column, adapters=ADAPTERS, by: str = "source") -> Column:
-    """Size of the source's result array; null when the payload is not an object holding it.
-
-    ``by`` names which identity the key column carries: the config key
-    ('source') or the logical name ('source_system').
+def payload_status(payload: Column, key: Column, adapters=ADAPTERS, by: str = "source") -> Column:
+    """Classify a page payload against its publisher's result array.
+
+    Returns a struct ``(status, results)``: status is 'null' (no payload),
+    'unparseable' (not a JSON object), 'no_results' (an object without the
+    result array), 'empty' (the array is present and empty) or 'ok'; results
+    is the array's size, or null when there is no array. A publisher without
+    an adapter has no result array to find.
     """
-    choices = {}
+    parsed = {}
     for a in adapters:
-        schema = a.payload_schema
-        key = a.source if by == "source" else a.source_system
-        choices[key] = F.size(a.results(F.from_json(payload, schema)))
-    size = dispatch(source, choices)
-    # size() of a null array is -1 under legacy settings; normalize to null.
-    return F.when(size >= 0, size)
+        value = a.source if by == "source" else a.source_system
+        parsed[value] = F.from_json(payload, a.payload_schema)
+    is_object = dispatch(key, {k: p.isNotNull() for k, p in parsed.items()},
+                         default=F.json_object_keys(payload).isNotNull())
+    size = dispatch(key, {k: F.size(a.results(parsed[k])) for k, a in zip(parsed, adapters)})
+    size = F.when(size >= 0, size)
+    status = (F.when(payload.isNull(), "null")
+              .when(~F.coalesce(is_object, F.lit(False)), "unparseable")
+              .when(size.isNull(), "no_results")
+              .when(size == 0, "empty")
+              .otherwise("ok"))
+    return F.struct(status.alias("status"), size.alias("results"))

@@ -87,7 +87,7 @@ def secret_leaks(bronze: DataFrame, secret_name: str = "api-key") -> DataFrame:
     """
     entries = bronze.select("source", "ingestion_date", "section", "page", "ingested_at",
                             F.explode("request").alias("e"))
-    return (entries.where(F.lower(F.trim(F.col("e.key"), "\t\n\r\f\u000b ")) == secret_name)
+    return (entries.where(F.lower(F.trim(F.col("e.key"), F.lit("\t\n\r\f\u000b "))) == secret_name)
             .select("source", "ingestion_date", "section", "page", "ingested_at",
                     F.col("e.key").alias("key")))
 
