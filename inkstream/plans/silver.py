@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkstream.functions.html import html_to_text as html_text
 from inkstream.functions.times import utc_date
 from inkstream.operators.silver import build_tables, contract, null_key_mentions
 from inkstream.operators.versions import dedupe_versions, explode_results as explode_results_op
 from inkstream.operators.versions import explode_versions
-from inkstream.plans.common import DEFAULT_RUN_DATE, bronze, log, work_dir
+from inkstream.plans.common import DEFAULT_RUN_DATE, bronze, log, read, work_dir
 from inkstream.sources.storage import write_table
 
 ENTITY_OF_TABLE = {"articles": "article", "article_content": "article", "authors": "author",
@@ -134,3 +135,9 @@ def daily_section_volume(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DA
     versions = explode_versions(pages)
     tables = build_tables(versions, pages, run_date, ["articles", "sections"])
     return section_volume(tables["articles"], tables["sections"])
+
+
+def html_to_text(spark: SparkSession, root: str) -> DataFrame:
+    """Convert stored raw web pages from HTML to plain text."""
+    pages = read(spark, root, "pages")
+    return pages.select("page_id", html_text("html").alias("text"))

@@ -98,6 +98,16 @@ def _partition_dir(path: str, column: str, value) -> str:
     return f"{path}/{column}={value}"
 
 
+def _list_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of a partition column present as folders under ``path``."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return set()
+    prefix = f"{column}="
+    return {st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)}
+
+
 def upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, ...],
            partition_by: list[str] | tuple[str, ...] = (), staging_root: str | None = None,
            keep_later: str | None = None) -> UpsertReport:
@@ -107,18 +117,21 @@ def upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, ...],
     new keys are added; nothing is deleted; an empty ``incoming`` changes
     nothing. With ``keep_later`` (a column such as ``ingestion_date``) a
     stored row whose value is later than the incoming one is kept instead.
-    ``incoming`` must hold one row per key.
+    ``incoming`` must hold one row per key. Partitioned tables take at most
+    one partition column.
     """
     spark = incoming.sparkSession
     key = list(key)
     partition_by = list(partition_by)
+    if len(partition_by) > 1:
+        raise ValueError("upsert supports at most one partition column")
     staging_root = f"{staging_root or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
     columns = incoming.columns
     exists = table_exists(spark, path)
+    stored = spark.read.parquet(path) if exists else None
 
     if exists and keep_later:
-        stored_marks = (spark.read.parquet(path).groupBy(*key)
-                        .agg(F.max(keep_later).alias("_stored_mark")))
+        stored_marks = stored.groupBy(*key).agg(F.max(keep_later).alias("_stored_mark"))
         incoming = (incoming.join(stored_marks, key, "left")
                     .where(F.col("_stored_mark").isNull() | (F.col("_stored_mark") <= F.col(keep_later)))
                     .select(*columns))
@@ -127,44 +140,47 @@ def upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, ...],
     incoming.write.mode("overwrite").parquet(staged_in)
     inc = spark.read.parquet(staged_in)
     try:
-        n_incoming = inc.select(*key).distinct().count()
-        if n_incoming == 0:
-            after = spark.read.parquet(path).count() if exists else 0
-            return UpsertReport(0, 0, after)
         if not exists:
-            write_table(inc, path, partition_by, mode="overwrite")
-            return UpsertReport(n_incoming, 0, spark.read.parquet(path).count())
+            n_incoming = inc.select(*key).distinct().count()
+            if n_incoming:
+                write_table(inc, path, partition_by, mode="overwrite")
+            after = spark.read.parquet(path).count() if n_incoming else 0
+            return UpsertReport(n_incoming, 0, after)
 
-        stored = spark.read.parquet(path)
-        # Align to the stored column order so unionByName and the swap agree.
         inc = inc.select(*stored.columns)
-        inc_keys = inc.select(*key).distinct()
-        n_matched = inc_keys.join(stored.select(*key), key, "left_semi").count()
+        inc_keys = inc.select(*key, *partition_by).dropDuplicates(key)
+        # One pass over the stored keys gives the counts and, for partitioned
+        # tables, the partitions holding old copies of incoming keys.
+        old = stored.select(*key, *[F.col(c).alias("_old_" + c) for c in partition_by],
+                            F.lit(True).alias("_stored"))
+        probe = inc_keys.join(old, key, "left")
+        aggs = [F.count_distinct(*[F.col(k) for k in key]).alias("incoming"),
+                F.count_distinct(*[F.when(F.col("_stored"), F.col(k)) for k in key]).alias("matched")]
+        for c in partition_by:
+            aggs.append(F.collect_set(F.col(c).cast("string")).alias("new_parts"))
+            aggs.append(F.collect_set(F.col("_old_" + c).cast("string")).alias("old_parts"))
+        summary = probe.agg(*aggs).first()
+        n_incoming, n_matched = summary["incoming"], summary["matched"]
+        if n_incoming == 0:
+            return UpsertReport(0, 0, stored.count())
 
         staged_out = f"{staging_root}/merged"
+        keys_only = inc_keys.select(*key)
         if partition_by:
-            moved = stored.select(*key, *partition_by).join(inc_keys, key, "left_semi")
-            affected_rows = (moved.select(*partition_by).union(inc.select(*partition_by))
-                             .distinct().collect())
-            affected = [tuple(r) for r in affected_rows]
-            if len(partition_by) == 1:
-                cond = F.col(partition_by[0]).isin([v[0] for v in affected])
-            else:
-                cond = F.struct(*partition_by).isin([F.struct(*[F.lit(x) for x in v]) for v in affected])
-            kept = stored.where(cond).join(inc_keys, key, "left_anti")
-            merged = kept.unionByName(inc)
-            write_table(merged, staged_out, partition_by, mode="overwrite")
-            present = {tuple(r) for r in spark.read.parquet(staged_out)
-                       .select(*partition_by).distinct().collect()}
+            column = partition_by[0]
+            affected = sorted(set(summary["new_parts"]) | set(summary["old_parts"]))
+            kept = (stored.where(F.col(column).cast("string").isin(affected))
+                    .join(keys_only, key, "left_anti"))
+            write_table(kept.unionByName(inc), staged_out, partition_by, mode="overwrite")
+            present = _list_partitions(spark, staged_out, column)
             (spark.read.parquet(staged_out).select(*stored.columns)
-             .repartition(*[F.col(c) for c in partition_by])
+             .repartition(F.col(column))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*partition_by).parquet(path))
-            for values in set(affected) - present:
-                if len(partition_by) == 1:
-                    remove_path(spark, _partition_dir(path, partition_by[0], values[0]))
+             .partitionBy(column).parquet(path))
+            for value in set(affected) - present:
+                remove_path(spark, _partition_dir(path, column, value))
         else:
-            merged = stored.join(inc_keys, key, "left_anti").unionByName(inc)
+            merged = stored.join(keys_only, key, "left_anti").unionByName(inc)
             write_table(merged, staged_out, (), mode="overwrite")
             spark.read.parquet(staged_out).write.mode("overwrite").parquet(path)
         return UpsertReport(n_incoming, n_matched, spark.read.parquet(path).count())
