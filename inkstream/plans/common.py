@@ -22,14 +22,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan of few splits over all cores before CPU-heavy parsing.
+
+    A table stored as a handful of large row groups scans in a handful of
+    tasks. When the scan has fewer partitions than the session's
+    parallelism, the rows are redistributed round-robin; a large table,
+    which scans in many splits, is left as it is.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     ensure_utc(spark)
     return spark.read.parquet(table_path(root, name))
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
+    """The landed pages table, spread over all cores when it scans in few splits."""
     ensure_utc(spark)
-    return read_bronze_table(spark, table_path(root, "bronze_pages"))
+    return spread(read_bronze_table(spark, table_path(root, "bronze_pages")))
 
 
 def work_dir(spark: SparkSession, label: str) -> str:

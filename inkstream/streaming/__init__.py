@@ -1 +1 @@
-"""inkstream.streaming"""
+"""Structured Streaming jobs: incremental silver loads, continuous landing, landing monitors."""
