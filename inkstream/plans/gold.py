@@ -288,3 +288,164 @@ def article_star(spark: SparkSession, root: str) -> DataFrame:
                      t["article_authors"], t["tags"], t["article_tags"])
     return _gold(rows, spark, "article_star")
 
+
+
+# --- reference SQL (DuckDB, over the same tables registered as views) --------------
+
+_SCORING_SQL = r"""
+scored AS (
+  SELECT a.article_id, a.source_system, a.publication_date, a.section_id, a.headline,
+         CASE WHEN c.body_text IS NOT NULL AND length(c.body_text) > 0 THEN c.body_text
+              WHEN c.summary_text IS NOT NULL AND length(c.summary_text) > 0 THEN c.summary_text
+              WHEN a.headline IS NOT NULL AND length(a.headline) > 0 THEN a.headline
+              ELSE '' END AS text
+  FROM silver_articles a LEFT JOIN silver_content c ON c.article_id = a.article_id),
+toks AS (SELECT article_id, source_system, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS token
+         FROM scored),
+lex AS (SELECT DISTINCT lower(trim(word, ' ')) AS word, emotion, polarity FROM emotion_lexicon),
+pol AS (SELECT DISTINCT word, polarity FROM lex WHERE polarity <> 0),
+counts AS (SELECT t.article_id, count(*) FILTER (WHERE p.polarity = 1) AS pos,
+                  count(*) FILTER (WHERE p.polarity = -1) AS neg
+           FROM toks t JOIN pol p ON p.word = t.token GROUP BY t.article_id),
+sentiment AS (
+  SELECT s.article_id, s.source_system, s.publication_date, s.section_id, s.headline,
+         CAST(coalesce(c.pos, 0) AS BIGINT) AS pos, CAST(coalesce(c.neg, 0) AS BIGINT) AS neg,
+         CASE WHEN coalesce(c.pos, 0) + coalesce(c.neg, 0) = 0 THEN 0.0
+              ELSE (c.pos - c.neg) / (c.pos + c.neg) END AS score
+  FROM scored s LEFT JOIN counts c ON c.article_id = s.article_id),
+labelled AS (SELECT *, CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative'
+                            ELSE 'neutral' END AS label FROM sentiment),
+emo AS (SELECT DISTINCT word, emotion FROM lex),
+hits AS (SELECT t.article_id, e.emotion, count(*) AS hits
+         FROM toks t JOIN emo e ON e.word = t.token GROUP BY ALL),
+emotions AS (
+  SELECT article_id, emotion, hits, hits / sum(hits) OVER (PARTITION BY article_id) AS share,
+         row_number() OVER (PARTITION BY article_id ORDER BY hits DESC, emotion ASC) = 1 AS is_dominant
+  FROM hits
+  UNION ALL
+  SELECT s.article_id, 'neutral', 0, 0.0, true FROM scored s
+  WHERE NOT EXISTS (SELECT 1 FROM hits h WHERE h.article_id = s.article_id)),
+dominant AS (SELECT article_id, emotion AS dominant_emotion FROM emotions WHERE is_dominant)
+"""
+
+SENTIMENT_SCORES_SQL = "WITH " + _SCORING_SQL + """
+SELECT article_id, source_system, pos, neg, score, label FROM labelled
+"""
+
+EMOTION_SCORES_SQL = "WITH " + _SCORING_SQL + """
+SELECT article_id, emotion, CAST(hits AS BIGINT) AS hits, share, is_dominant FROM emotions
+"""
+
+LEXICON_COVERAGE_SQL = "WITH " + _SCORING_SQL + """,
+words AS (SELECT DISTINCT word FROM lex),
+m AS (SELECT t.source_system, count(*) AS tokens, count(w.word) AS matched,
+             count(DISTINCT w.word) AS distinct_matched
+      FROM toks t LEFT JOIN words w ON w.word = t.token GROUP BY t.source_system),
+n AS (SELECT source_system, count(*) AS articles FROM scored GROUP BY source_system)
+SELECT n.source_system, n.articles, CAST(coalesce(m.tokens, 0) AS BIGINT) AS tokens,
+       CAST(coalesce(m.matched, 0) AS BIGINT) AS matched,
+       CASE WHEN coalesce(m.tokens, 0) = 0 THEN 0.0 ELSE m.matched / m.tokens END AS share,
+       CAST(coalesce(m.distinct_matched, 0) AS BIGINT) AS distinct_matched
+FROM n LEFT JOIN m ON m.source_system = n.source_system
+"""
+
+SENTIMENT_TREND_SQL = "WITH " + _SCORING_SQL + """,
+d AS (SELECT source_system, CAST(timezone('UTC', publication_date) AS DATE) AS day,
+             count(*) AS articles, sum(score) AS score_sum
+      FROM labelled WHERE publication_date IS NOT NULL GROUP BY ALL)
+SELECT source_system, day, articles, score_sum / articles AS mean_score,
+       sum(score_sum) OVER w / sum(articles) OVER w AS trailing_mean,
+       score_sum / articles - lag(score_sum / articles) OVER (PARTITION BY source_system ORDER BY day) AS change
+FROM d
+WINDOW w AS (PARTITION BY source_system ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+EMOTION_TREND_SQL = "WITH " + _SCORING_SQL + """,
+g AS (SELECT s.source_system,
+             CAST(date_trunc('week', timezone('UTC', s.publication_date)) AS DATE) AS period,
+             d.dominant_emotion AS emotion, count(*) AS articles
+      FROM scored s JOIN dominant d ON d.article_id = s.article_id
+      WHERE s.publication_date IS NOT NULL GROUP BY ALL)
+SELECT source_system, period, emotion, articles,
+       articles / sum(articles) OVER (PARTITION BY source_system, period) AS share
+FROM g
+"""
+
+SOURCE_COMPARISON_SQL = "WITH " + _SCORING_SQL + """,
+named AS (SELECT l.*, lower(trim(s.section_name, ' ')) AS section
+          FROM labelled l JOIN silver_sections s ON s.section_id = l.section_id
+          WHERE s.section_name IS NOT NULL),
+g AS (SELECT section, source_system, count(*) AS articles, sum(score) AS score_sum,
+             count(*) FILTER (WHERE label = 'positive') AS positive,
+             count(*) FILTER (WHERE label = 'negative') AS negative
+      FROM named GROUP BY ALL)
+SELECT section, source_system, articles, score_sum / articles AS mean_score,
+       positive / articles AS positive_share, negative / articles AS negative_share,
+       score_sum / articles - sum(score_sum) OVER (PARTITION BY section)
+                              / sum(articles) OVER (PARTITION BY section) AS gap
+FROM g
+"""
+
+INSIGHTS_TABLE_SQL = "WITH " + _SCORING_SQL + """
+SELECT l.article_id, l.source_system, l.publication_date, l.headline, l.score, l.label,
+       d.dominant_emotion
+FROM labelled l LEFT JOIN dominant d ON d.article_id = l.article_id
+"""
+
+WORD_FREQUENCY_SQL = "WITH " + _SCORING_SQL + """,
+tf AS (SELECT article_id, source_system, token, count(*) AS tf FROM toks
+       WHERE token IS NOT NULL GROUP BY ALL),
+g AS (SELECT source_system, token, sum(tf) AS occurrences, count(*) AS articles FROM tf GROUP BY ALL),
+k AS (SELECT *, row_number() OVER (PARTITION BY source_system ORDER BY occurrences DESC, token ASC) AS rank
+      FROM g)
+SELECT source_system, CAST(rank AS INTEGER) AS rank, token, CAST(occurrences AS BIGINT) AS occurrences,
+       CAST(articles AS BIGINT) AS articles
+FROM k WHERE rank <= 100
+"""
+
+KEYWORD_TFIDF_SQL = "WITH " + _SCORING_SQL + """,
+tf AS (SELECT article_id, token, count(*) AS tf FROM toks WHERE token IS NOT NULL GROUP BY ALL),
+df AS (SELECT token, count(*) AS df FROM tf GROUP BY token),
+n AS (SELECT count(*) AS n FROM scored),
+w AS (SELECT tf.article_id, tf.token, tf.tf * ln(n.n / df.df) AS tfidf
+      FROM tf JOIN df ON df.token = tf.token CROSS JOIN n),
+k AS (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY tfidf DESC, token ASC) AS rank
+      FROM w WHERE tfidf > 0)
+SELECT article_id, CAST(rank AS INTEGER) AS rank, token, tfidf FROM k WHERE rank <= 5
+"""
+
+AUTHOR_SENTIMENT_SQL = "WITH " + _SCORING_SQL + """,
+l AS (SELECT DISTINCT article_id, author_id FROM silver_article_authors),
+g AS (SELECT l.author_id, count(*) AS articles, avg(s.score) AS mean_score,
+             count(*) FILTER (WHERE s.label = 'positive') / count(*) AS positive_share,
+             count(*) FILTER (WHERE s.label = 'negative') / count(*) AS negative_share
+      FROM l JOIN labelled s ON s.article_id = l.article_id GROUP BY l.author_id)
+SELECT g.author_id, a.first_name, a.last_name, g.articles, g.mean_score, g.positive_share,
+       g.negative_share
+FROM g LEFT JOIN silver_authors a ON a.author_id = g.author_id
+"""
+
+TAG_SENTIMENT_SQL = "WITH " + _SCORING_SQL + """,
+l AS (SELECT DISTINCT article_id, tag_id FROM silver_article_tags),
+r AS (SELECT DISTINCT t.source_system, t.tag_type, t.tag_value, s.article_id, s.score
+      FROM l JOIN silver_tags t ON t.tag_id = l.tag_id JOIN labelled s ON s.article_id = l.article_id)
+SELECT source_system, tag_type, tag_value, count(*) AS articles, avg(score) AS mean_score,
+       min(score) AS min_score, max(score) AS max_score
+FROM r GROUP BY ALL
+"""
+
+ARTICLE_STAR_SQL = "WITH " + _SCORING_SQL + """,
+au AS (SELECT l.article_id, list_sort(list(DISTINCT concat_ws(' ', a.first_name, a.last_name))) AS authors
+       FROM (SELECT DISTINCT article_id, author_id FROM silver_article_authors) l
+       JOIN silver_authors a ON a.author_id = l.author_id
+       WHERE a.first_name IS NOT NULL OR a.last_name IS NOT NULL
+       GROUP BY l.article_id),
+tg AS (SELECT l.article_id, list_sort(list(DISTINCT t.tag_value)) AS tags
+       FROM (SELECT DISTINCT article_id, tag_id FROM silver_article_tags) l
+       JOIN silver_tags t ON t.tag_id = l.tag_id WHERE t.tag_value IS NOT NULL
+       GROUP BY l.article_id)
+SELECT s.article_id, s.source_system, s.headline, s.publication_date, sec.section_name,
+       s.text AS scored_text, coalesce(au.authors, []) AS authors, coalesce(tg.tags, []) AS tags
+FROM scored s LEFT JOIN silver_sections sec ON sec.section_id = s.section_id
+LEFT JOIN au ON au.article_id = s.article_id LEFT JOIN tg ON tg.article_id = s.article_id
+"""

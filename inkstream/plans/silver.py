@@ -141,3 +141,23 @@ def html_to_text(spark: SparkSession, root: str) -> DataFrame:
     """Convert stored raw web pages from HTML to plain text."""
     pages = read(spark, root, "pages")
     return pages.select("page_id", html_text("html").alias("text"))
+
+
+# Reference SQL for html_to_text (DuckDB): a regular-expression recipe that
+# agrees with the HTML parser on the stored web pages (not on HTML in general).
+HTML_TO_TEXT_SQL = r"""
+WITH stripped AS (
+  SELECT page_id, html,
+         regexp_replace(html, '(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*>', ' ', 'g')
+           AS t
+  FROM pages),
+decoded AS (
+  SELECT page_id, html,
+         regexp_replace(replace(replace(replace(t, '&middot;', '·'), '&copy;', '©'), '&quot;', '"'),
+                        '&amp;?', '&', 'g') AS t
+  FROM stripped)
+SELECT page_id,
+       CASE WHEN html IS NULL OR html = '' THEN ''
+            ELSE trim(regexp_replace(t, '\s+', ' ', 'g'), ' ') END AS text
+FROM decoded
+"""
