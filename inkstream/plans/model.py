@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from inkstream.functions.text import TOKEN_PATTERN, norm
 from inkstream.operators.scoring import scored_articles
-from inkstream.plans.common import read, work_dir
+from inkstream.plans.common import log, read, work_dir
 
 CLASSES = ("positive", "negative", "neutral")
 HOLDOUT_MODULUS = 5
@@ -65,9 +65,12 @@ def predict(model: PipelineModel, texts: DataFrame) -> DataFrame:
 
 
 def evaluate(model: PipelineModel, labelled: DataFrame) -> DataFrame:
-    """rows, accuracy and macro F1 on the held-out rows (a class never predicted scores 0)."""
+    """rows, accuracy and macro F1 on the held-out rows (a class never predicted scores 0).
+
+    With no held-out rows, rows is 0 and accuracy is null.
+    """
     held = labelled_rows(labelled).where(F.col("holdout"))
-    pred = predict(model, held.drop("label").withColumnRenamed("text", "text")).select(
+    pred = predict(model, held.drop("label")).select(
         "sample_id", "predicted_label").join(held.select("sample_id", "label"), "sample_id")
     per_class = []
     for c in CLASSES:
@@ -78,7 +81,8 @@ def evaluate(model: PipelineModel, labelled: DataFrame) -> DataFrame:
                          .otherwise(2 * tp / (2 * tp + fp + fn)))
     summary = pred.agg(
         F.count(F.lit(1)).cast("double").alias("rows"),
-        (F.count_if(F.col("label") == F.col("predicted_label")) / F.count(F.lit(1))).alias("accuracy"),
+        F.try_divide(F.count_if(F.col("label") == F.col("predicted_label")),
+                     F.count(F.lit(1))).alias("accuracy"),
         (sum(per_class) / F.lit(float(len(CLASSES)))).alias("macro_f1"))
     return summary.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
@@ -95,6 +99,8 @@ def model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Train on labelled texts, save the model, and classify every stored article."""
     labelled = read(spark, root, "labelled_texts")
     model = fit(labelled)
+    for row in evaluate(model, labelled).collect():
+        log.info("sentiment model, held-out %s: %s", row["metric"], row["value"])
     path = f"{work_dir(spark, 'sentiment_model')}/model"
     model.write().overwrite().save(path)
     model = PipelineModel.load(path)
