@@ -161,3 +161,125 @@ SELECT page_id,
             ELSE trim(regexp_replace(t, '\s+', ' ', 'g'), ' ') END AS text
 FROM decoded
 """
+
+
+# Reference SQL (DuckDB) for the article elements of every landing, shared by
+# explode_results, load_articles and load_sections.
+_ELEMENTS_SQL = """
+b AS (SELECT DISTINCT * FROM bronze_pages),
+v AS (
+  SELECT *, TRY_CAST(ingested_at AS TIMESTAMPTZ) AS ts,
+         CASE WHEN json_valid(response_payload) THEN response_payload END AS j,
+         CASE source_system WHEN 'the_guardian' THEN '$.response.results'
+                            WHEN 'new_york_times' THEN '$.response.docs'
+                            WHEN 'washington_post' THEN '$.items' END AS result_path
+  FROM b),
+e AS (
+  SELECT v.*, CAST(t.key AS INTEGER) + 1 AS position, t.value AS el
+  FROM v, json_each(v.j, v.result_path) AS t
+  WHERE json_type(v.j) = 'OBJECT' AND json_type(v.j, v.result_path) = 'ARRAY'),
+x AS (
+  SELECT *,
+    CASE source_system WHEN 'the_guardian' THEN json_extract_string(el, '$.id')
+                       WHEN 'new_york_times' THEN coalesce(json_extract_string(el, '$.id'),
+                                                           json_extract_string(el, '$._id'))
+                       ELSE json_extract_string(el, '$._id') END AS sid,
+    CASE source_system WHEN 'the_guardian' THEN json_extract_string(el, '$.apiUrl')
+                       WHEN 'new_york_times' THEN json_extract_string(el, '$.web_url') END AS article_url,
+    CASE source_system WHEN 'the_guardian' THEN json_extract_string(el, '$.fields.headline')
+                       WHEN 'new_york_times' THEN json_extract_string(el, '$.headline.main')
+                       ELSE json_extract_string(el, '$.headlines.basic') END AS headline,
+    CASE source_system WHEN 'the_guardian' THEN json_extract_string(el, '$.webPublicationDate')
+                       WHEN 'new_york_times' THEN json_extract_string(el, '$.pub_date')
+                       ELSE coalesce(json_extract_string(el, '$.publish_date'),
+                                     json_extract_string(el, '$.display_date')) END AS published,
+    CASE source_system
+      WHEN 'the_guardian' THEN json_extract_string(el, '$.sectionId')
+      WHEN 'new_york_times' THEN lower(trim(json_extract_string(el, '$.section_name'), ' '))
+        || CASE WHEN json_extract_string(el, '$.subsection_name') IS NOT NULL
+                THEN '/' || lower(trim(json_extract_string(el, '$.subsection_name'), ' ')) ELSE '' END
+      ELSE section END AS section_key,
+    CASE source_system WHEN 'the_guardian' THEN json_extract_string(el, '$.sectionName')
+                       WHEN 'new_york_times' THEN json_extract_string(el, '$.section_name') END
+      AS section_name,
+    CASE source_system WHEN 'new_york_times' THEN json_extract_string(el, '$.subsection_name') END
+      AS subsection_name,
+    CASE source_system WHEN 'the_guardian' THEN json_extract_string(el, '$.fields.wordcount') END
+      AS wordcount_text
+  FROM e)
+"""
+
+EXPLODE_RESULTS_SQL = "WITH " + _ELEMENTS_SQL + """
+SELECT source_system, ts AS ingested_at, CAST(timezone('UTC', ts) AS DATE) AS ingestion_date,
+       section, page, url, position, sid AS source_article_id
+FROM x
+"""
+
+LOAD_ARTICLES_SQL = "WITH " + _ELEMENTS_SQL + """,
+r AS (
+  SELECT md5(concat_ws('||', source_system, sid)) AS article_id, source_system,
+         sid AS source_article_id, article_url AS url, headline,
+         TRY_CAST(published AS TIMESTAMPTZ) AS publication_date,
+         md5(concat_ws('||', source_system, section_key)) AS section_id, true AS is_live,
+         CASE WHEN regexp_full_match(wordcount_text, '[0-9]+') THEN TRY_CAST(wordcount_text AS INTEGER) END
+           AS wordcount,
+         CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at, ts
+  FROM x WHERE sid IS NOT NULL),
+k AS (SELECT *, row_number() OVER (
+        PARTITION BY article_id
+        ORDER BY ts DESC NULLS LAST, article_id, source_system, source_article_id, url NULLS LAST,
+                 headline NULLS LAST, publication_date NULLS LAST, section_id, is_live,
+                 wordcount NULLS LAST, ingestion_date NULLS LAST, processed_at) AS rn
+      FROM r)
+SELECT article_id, source_system, source_article_id, url, headline, publication_date, section_id,
+       is_live, wordcount, ingestion_date, processed_at
+FROM k WHERE rn = 1
+"""
+
+LOAD_SECTIONS_SQL = "WITH " + _ELEMENTS_SQL + """,
+r AS (
+  SELECT md5(concat_ws('||', source_system, section_key)) AS section_id, source_system,
+         section_key AS source_section_id, section_name, subsection_name,
+         CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at, ts
+  FROM x WHERE section_key IS NOT NULL),
+k AS (SELECT *, row_number() OVER (
+        PARTITION BY section_id
+        ORDER BY ts DESC NULLS LAST, section_id, source_system, source_section_id,
+                 section_name NULLS LAST, subsection_name NULLS LAST, ingestion_date NULLS LAST,
+                 processed_at) AS rn
+      FROM r)
+SELECT section_id, source_system, source_section_id, section_name, subsection_name, ingestion_date,
+       processed_at
+FROM k WHERE rn = 1
+"""
+
+DAILY_SECTION_VOLUME_SQL = (
+    "WITH articles AS (" + LOAD_ARTICLES_SQL + "), sections AS (" + LOAD_SECTIONS_SQL + """),
+d AS (SELECT section_id, CAST(timezone('UTC', publication_date) AS DATE) AS day, source_system,
+             count(*) AS articles, CAST(coalesce(sum(wordcount), 0) AS BIGINT) AS words,
+             count(*) FILTER (WHERE wordcount IS NULL) AS articles_without_count
+      FROM articles WHERE publication_date IS NOT NULL GROUP BY ALL)
+SELECT d.section_id, d.day, d.source_system, s.section_name, d.articles, d.words, d.articles_without_count
+FROM d LEFT JOIN sections s ON s.section_id = d.section_id
+""")
+
+LOAD_TAGS_SQL = "WITH " + _ELEMENTS_SQL + """,
+m AS (
+  SELECT x.source_system, x.ts,
+         CASE x.source_system WHEN 'the_guardian' THEN json_extract_string(t.value, '$.type')
+                              WHEN 'new_york_times' THEN json_extract_string(t.value, '$.name')
+                              ELSE 'keyword' END AS tag_type,
+         lower(trim(CASE x.source_system WHEN 'the_guardian' THEN json_extract_string(t.value, '$.webTitle')
+                                         WHEN 'new_york_times' THEN json_extract_string(t.value, '$.value')
+                                         ELSE json_extract_string(t.value, '$.text') END, ' ')) AS tag_value
+  FROM x, json_each(x.el, CASE x.source_system WHEN 'the_guardian' THEN '$.tags'
+                                               WHEN 'new_york_times' THEN '$.keywords'
+                                               ELSE '$.taxonomy.tags' END) AS t),
+r AS (SELECT md5(concat_ws('||', source_system, tag_type, tag_value)) AS tag_id, source_system, tag_type,
+             tag_value, CAST(timezone('UTC', ts) AS DATE) AS ingestion_date,
+             DATE '2024-07-08' AS processed_at, ts
+      FROM m WHERE tag_type IS NOT NULL AND tag_value IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY tag_id ORDER BY ts DESC NULLS LAST, tag_id, source_system,
+                                   tag_type, tag_value, ingestion_date NULLS LAST) AS rn FROM r)
+SELECT tag_id, source_system, tag_type, tag_value, ingestion_date, processed_at FROM k WHERE rn = 1
+"""
