@@ -81,3 +81,15 @@ def explode_results(bronze: DataFrame, adapters=ADAPTERS) -> DataFrame:
         "source_system", F.col("ingested_ts").alias("ingested_at"),
         F.col("landed_date").alias("ingestion_date"), "section", "page", "url", "position",
         "source_article_id")
+
+
+# Version columns that the articles and sections tables are built from.
+HEADER_COLUMNS = ["source", "ingestion_date", "section", "page", "ingested_at", "source_system", "url",
+                  "_fp", "ingested_ts", "landed_date", "position", "source_article_id", "article_url",
+                  "headline", "published", "section_key", "section_name", "subsection_name",
+                  "wordcount", "last_modified", "has_content"]
+
+
+def version_headers(versions: DataFrame) -> DataFrame:
+    """Versions without text bodies or child arrays: enough for articles and sections."""
+    return versions.select(*HEADER_COLUMNS)

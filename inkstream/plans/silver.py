@@ -15,8 +15,8 @@ from inkstream.functions.html import html_to_text as html_text
 from inkstream.functions.times import utc_date
 from inkstream.operators.silver import build_tables, contract, null_key_mentions
 from inkstream.operators.versions import dedupe_versions, explode_results as explode_results_op
-from inkstream.operators.versions import explode_versions
-from inkstream.plans.common import DEFAULT_RUN_DATE, bronze, log, read, work_dir
+from inkstream.operators.versions import explode_versions, version_headers
+from inkstream.plans.common import DEFAULT_RUN_DATE, bronze, log, materialize, read, work_dir
 from inkstream.sources.storage import write_table
 
 ENTITY_OF_TABLE = {"articles": "article", "article_content": "article", "authors": "author",
@@ -51,16 +51,20 @@ def load_table(spark: SparkSession, root: str, name: str, run_date=DEFAULT_RUN_D
                out_path: str | None = None) -> DataFrame:
     """Build one silver table from all landed pages, write it, and return it."""
     pages = bronze(spark, root)
-    versions = explode_versions(pages)
-    c = contract(name)
-    table = c.align(build_tables(versions, pages, run_date, [name])[name])
-    out_path = out_path or work_dir(spark, name)
-    write_table(table, out_path, c.partition_by)
     entity = ENTITY_OF_TABLE.get(name)
-    if entity:
-        set_aside = (null_key_counts(versions).where(F.col("entity") == entity)
-                     .agg(F.sum("rows")).first()[0] or 0)
-        log.info("%s: %d rows set aside for a null key part", name, set_aside)
+    # Parsed once: the table and the count of set-aside rows share the versions.
+    versions = explode_versions(pages).persist() if entity else explode_versions(pages)
+    try:
+        c = contract(name)
+        table = c.align(build_tables(versions, pages, run_date, [name])[name])
+        out_path = out_path or work_dir(spark, name)
+        write_table(table, out_path, c.partition_by)
+        if entity:
+            set_aside = (null_key_counts(versions).where(F.col("entity") == entity)
+                         .agg(F.sum("rows")).first()[0] or 0)
+            log.info("%s: %d rows set aside for a null key part", name, set_aside)
+    finally:
+        versions.unpersist()
     return c.align(spark.read.parquet(out_path))
 
 
@@ -130,10 +134,14 @@ def section_volume(articles: DataFrame, sections: DataFrame) -> DataFrame:
 
 
 def daily_section_volume(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """How many articles and words each section published per day, from landed pages."""
+    """How many articles and words each section published per day, from landed pages.
+
+    Page payloads are parsed once: the narrow version headers are written to
+    the work folder and both the articles and the sections are built from them.
+    """
     pages = bronze(spark, root)
-    versions = explode_versions(pages)
-    tables = build_tables(versions, pages, run_date, ["articles", "sections"])
+    headers = materialize(version_headers(explode_versions(pages)), "version_headers")
+    tables = build_tables(headers, pages, run_date, ["articles", "sections"])
     return section_volume(tables["articles"], tables["sections"])
 
 
