@@ -257,7 +257,7 @@ def build_article_authors(versions: DataFrame, run_date) -> DataFrame:
 def build_article_tags(versions: DataFrame, run_date) -> DataFrame:
     rows = tag_mentions(versions).where(
         F.col("source_article_id").isNotNull() & F.col("linked")
-        & F.col("tag_value").isNotNull()).select(
+        & F.col("tag_type").isNotNull() & F.col("tag_value").isNotNull()).select(
         article_key().alias("article_id"),
         surrogate_key("source_system", "tag_type", "tag_value").alias("tag_id"),
         "source_system", "ingested_ts")

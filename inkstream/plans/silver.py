@@ -282,7 +282,10 @@ m AS (
                                          ELSE json_extract_string(t.value, '$.text') END, ' ')) AS tag_value
   FROM x, json_each(x.el, CASE x.source_system WHEN 'the_guardian' THEN '$.tags'
                                                WHEN 'new_york_times' THEN '$.keywords'
-                                               ELSE '$.taxonomy.tags' END) AS t),
+                                               ELSE '$.taxonomy.tags' END) AS t
+  WHERE json_type(x.el, CASE x.source_system WHEN 'the_guardian' THEN '$.tags'
+                                             WHEN 'new_york_times' THEN '$.keywords'
+                                             ELSE '$.taxonomy.tags' END) = 'ARRAY'),
 r AS (SELECT md5(concat_ws('||', source_system, tag_type, tag_value)) AS tag_id, source_system, tag_type,
              tag_value, CAST(timezone('UTC', ts) AS DATE) AS ingestion_date,
              DATE '2024-07-08' AS processed_at, ts
@@ -291,3 +294,113 @@ k AS (SELECT *, row_number() OVER (PARTITION BY tag_id ORDER BY ts DESC NULLS LA
                                    tag_type, tag_value, ingestion_date NULLS LAST) AS rn FROM r)
 SELECT tag_id, source_system, tag_type, tag_value, ingestion_date, processed_at FROM k WHERE rn = 1
 """
+
+_LINK_MENTIONS_SQL = """
+tagm AS (
+  SELECT x.source_system, x.sid, x.ts, x.source, x.ingestion_date AS folder_date, x.section, x.page,
+         x.ingested_at, x.url, x.position, x.request, x.response_payload,
+         CASE x.source_system WHEN 'the_guardian' THEN json_extract_string(t.value, '$.type')
+                              WHEN 'new_york_times' THEN json_extract_string(t.value, '$.name')
+                              ELSE 'keyword' END AS tag_type,
+         lower(trim(CASE x.source_system WHEN 'the_guardian' THEN json_extract_string(t.value, '$.webTitle')
+                                         WHEN 'new_york_times' THEN json_extract_string(t.value, '$.value')
+                                         ELSE json_extract_string(t.value, '$.text') END, ' ')) AS tag_value
+  FROM x, json_each(x.el, CASE x.source_system WHEN 'the_guardian' THEN '$.tags'
+                                               WHEN 'new_york_times' THEN '$.keywords'
+                                               ELSE '$.taxonomy.tags' END) AS t
+  WHERE json_type(x.el, CASE x.source_system WHEN 'the_guardian' THEN '$.tags'
+                                             WHEN 'new_york_times' THEN '$.keywords'
+                                             ELSE '$.taxonomy.tags' END) = 'ARRAY'),
+authm AS (
+  SELECT x.source_system, x.sid, x.ts, x.source, x.ingestion_date AS folder_date, x.section, x.page,
+         x.ingested_at, x.url, x.position, x.request, x.response_payload,
+         json_extract_string(t.value, '$.id') AS source_author_id
+  FROM x, json_each(x.el, '$.tags') AS t
+  WHERE x.source_system = 'the_guardian' AND json_type(x.el, '$.tags') = 'ARRAY'
+    AND json_extract_string(t.value, '$.type') = 'contributor'
+  UNION ALL
+  SELECT x.source_system, x.sid, x.ts, x.source, x.ingestion_date, x.section, x.page,
+         x.ingested_at, x.url, x.position, x.request, x.response_payload,
+         lower(trim(json_extract_string(p.value, '$.firstname'), ' ')) || '-'
+           || lower(trim(json_extract_string(p.value, '$.lastname'), ' '))
+  FROM x, json_each(x.el, '$.byline.person') AS p
+  WHERE x.source_system = 'new_york_times' AND json_type(x.el, '$.byline.person') = 'ARRAY'),
+mediam AS (
+  SELECT x.source_system, x.sid, x.ts, x.source, x.ingestion_date AS folder_date, x.section, x.page,
+         x.ingested_at, x.url, x.position, x.request, x.response_payload,
+         json_extract_string(a.value, '$.type') AS media_type, json_extract_string(a.value, '$.file') AS media_url,
+         json_extract_string(a.value, '$.mimeType') AS mime_type,
+         json_extract_string(a.value, '$.typeData.caption') AS caption,
+         json_extract_string(a.value, '$.typeData.credit') AS credit,
+         json_extract_string(a.value, '$.typeData.width') AS width,
+         json_extract_string(a.value, '$.typeData.height') AS height,
+         json_extract_string(el2.value, '$.relation') AS relation
+  FROM x, json_each(x.el, '$.elements') AS el2, json_each(el2.value, '$.assets') AS a
+  WHERE x.source_system = 'the_guardian' AND json_type(x.el, '$.elements') = 'ARRAY'
+    AND json_type(el2.value, '$.assets') = 'ARRAY'
+  UNION ALL
+  SELECT x.source_system, x.sid, x.ts, x.source, x.ingestion_date, x.section, x.page,
+         x.ingested_at, x.url, x.position, x.request, x.response_payload,
+         json_extract_string(m.value, '$.type'), json_extract_string(m.value, '$.url'), NULL,
+         json_extract_string(m.value, '$.caption'), json_extract_string(m.value, '$.credit'),
+         json_extract_string(m.value, '$.width'), json_extract_string(m.value, '$.height'), NULL
+  FROM x, json_each(x.el, '$.multimedia') AS m
+  WHERE x.source_system = 'new_york_times' AND json_type(x.el, '$.multimedia') = 'ARRAY')
+"""
+
+LOAD_ARTICLE_TAGS_SQL = "WITH " + _ELEMENTS_SQL + "," + _LINK_MENTIONS_SQL + """
+SELECT md5(concat_ws('||', source_system, sid)) AS article_id,
+       md5(concat_ws('||', source_system, tag_type, tag_value)) AS tag_id, source_system,
+       CAST(timezone('UTC', max(ts)) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at
+FROM tagm
+WHERE sid IS NOT NULL AND tag_type IS NOT NULL AND tag_value IS NOT NULL
+  AND (source_system <> 'the_guardian' OR tag_type <> 'contributor')
+GROUP BY 1, 2, 3
+"""
+
+LOAD_ARTICLE_AUTHORS_SQL = "WITH " + _ELEMENTS_SQL + "," + _LINK_MENTIONS_SQL + """
+SELECT md5(concat_ws('||', source_system, sid)) AS article_id,
+       md5(concat_ws('||', source_system, source_author_id)) AS author_id, source_system,
+       CAST(timezone('UTC', max(ts)) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at
+FROM authm
+WHERE sid IS NOT NULL AND source_author_id IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+LOAD_ARTICLE_MEDIA_SQL = "WITH " + _ELEMENTS_SQL + "," + _LINK_MENTIONS_SQL + """,
+r AS (
+  SELECT md5(concat_ws('||', source_system, sid, media_url)) AS media_id,
+         md5(concat_ws('||', source_system, sid)) AS article_id, source_system, media_type, media_url,
+         mime_type, caption, credit, CAST(NULL AS INTEGER) AS position, CAST(NULL AS BOOLEAN) AS is_primary,
+         CASE WHEN regexp_full_match(width, '[0-9]+') THEN TRY_CAST(width AS INTEGER) END AS width,
+         CASE WHEN regexp_full_match(height, '[0-9]+') THEN TRY_CAST(height AS INTEGER) END AS height,
+         relation, CAST(NULL AS INTEGER) AS duration_seconds, CAST(NULL AS VARCHAR) AS thumbnail_url,
+         CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at, ts
+  FROM mediam WHERE sid IS NOT NULL AND media_url IS NOT NULL),
+k AS (SELECT *, row_number() OVER (
+        PARTITION BY media_id
+        ORDER BY ts DESC NULLS LAST, media_id, article_id, source_system, media_type NULLS LAST, media_url,
+                 mime_type NULLS LAST, caption NULLS LAST, credit NULLS LAST, width NULLS LAST,
+                 height NULLS LAST, relation NULLS LAST, ingestion_date NULLS LAST) AS rn
+      FROM r)
+SELECT media_id, article_id, source_system, media_type, media_url, mime_type, caption, credit, position,
+       is_primary, width, height, relation, duration_seconds, thumbnail_url, ingestion_date, processed_at
+FROM k WHERE rn = 1
+"""
+
+NULL_KEY_REPORT_SQL = "WITH " + _ELEMENTS_SQL + "," + _LINK_MENTIONS_SQL + """,
+counts AS (
+  SELECT source_system, CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, 'article' AS entity,
+         count(*) FILTER (WHERE sid IS NULL) AS rows FROM x GROUP BY ALL
+  UNION ALL
+  SELECT source_system, CAST(timezone('UTC', ts) AS DATE), 'tag',
+         count(*) FILTER (WHERE tag_type IS NULL OR tag_value IS NULL) FROM tagm GROUP BY ALL
+  UNION ALL
+  SELECT source_system, CAST(timezone('UTC', ts) AS DATE), 'author',
+         count(*) FILTER (WHERE source_author_id IS NULL) FROM authm GROUP BY ALL
+  UNION ALL
+  SELECT source_system, CAST(timezone('UTC', ts) AS DATE), 'media',
+         count(*) FILTER (WHERE media_url IS NULL) FROM mediam GROUP BY ALL)
+SELECT source_system, ingestion_date, entity, CAST(sum(rows) AS BIGINT) AS rows
+FROM counts GROUP BY ALL HAVING sum(rows) > 0
+"""

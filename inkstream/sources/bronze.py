@@ -72,7 +72,8 @@ def write_bronze_store(pages: DataFrame, root: str) -> None:
 def redact_request(request: Column, secret_keys=SECRET_PARAMS) -> Column:
     """Drop request entries whose key equals a secret key exactly (case- and space-sensitive)."""
     keys = [F.lit(k) for k in secret_keys]
-    return F.filter(request, lambda e: ~e["key"].isin(*keys))
+    # An entry with a null key is not a secret key, so it stays.
+    return F.filter(request, lambda e: ~F.coalesce(e["key"].isin(*keys), F.lit(False)))
 
 
 def redact_params(bronze: DataFrame, secret_keys=SECRET_PARAMS) -> DataFrame:
