@@ -404,3 +404,19 @@ counts AS (
 SELECT source_system, ingestion_date, entity, CAST(sum(rows) AS BIGINT) AS rows
 FROM counts GROUP BY ALL HAVING sum(rows) > 0
 """
+
+LOAD_SOURCES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM bronze_pages),
+v AS (SELECT *, CASE WHEN json_valid(response_payload) THEN response_payload END AS j FROM d),
+k AS (SELECT source_system, url, TRY_CAST(ingested_at AS TIMESTAMPTZ) AS ts,
+             row_number() OVER (PARTITION BY source_system
+                                ORDER BY TRY_CAST(ingested_at AS TIMESTAMPTZ) DESC NULLS LAST, url ASC NULLS LAST)
+               AS rn
+      FROM v WHERE json_type(j) = 'OBJECT')
+SELECT source_system,
+       CASE source_system WHEN 'the_guardian' THEN 'The Guardian'
+                          WHEN 'new_york_times' THEN 'The New York Times'
+                          WHEN 'washington_post' THEN 'The Washington Post' END AS source_name,
+       url AS api_url, CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at
+FROM k WHERE rn = 1
+"""
