@@ -9,7 +9,8 @@ reads it, so ``upsert`` works in stages, each one an ordinary Spark write:
 3. write the merged content of just those partitions (stored rows minus the
    incoming keys, plus the incoming rows) to a second staging folder;
 4. swap it in with dynamic partition overwrite, which replaces only the
-   partitions present in the staged output, and delete partitions left empty.
+   partitions present in the staged output, and overwrite partitions left
+   empty with no rows.
 
 Untouched partitions are never read or written. The swap assumes a single
 writer per table and is not atomic across partitions: a failure during step 4
@@ -44,7 +45,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def remove_path(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run."""
+    """Delete a staging folder this library created in the same run (never a caller's path)."""
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
@@ -177,8 +178,12 @@ def upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, ...],
              .repartition(F.col(column))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(column).parquet(path))
+            # A partition whose rows all moved away is overwritten with no rows by
+            # Spark's writer, so readers see it empty; the folder itself stays.
+            data_columns = [c for c in stored.columns if c != column]
             for value in set(affected) - present:
-                remove_path(spark, _partition_dir(path, column, value))
+                (stored.select(*data_columns).limit(0).write.mode("overwrite")
+                 .parquet(_partition_dir(path, column, value)))
         else:
             merged = stored.join(keys_only, key, "left_anti").unionByName(inc)
             write_table(merged, staged_out, (), mode="overwrite")
