@@ -8,7 +8,9 @@ its surrogate key hashes, and its partition columns. Builders take versions
   in column order, nulls last, so the result never depends on input order;
 * ``ingestion_date`` is the UTC date of the winner's landing time and
   ``processed_at`` the run date supplied by the caller;
-* rows with a null key part are set aside (``null_key_mentions`` lists them).
+* rows with a null key part are set aside (``null_key_mentions`` lists them);
+* each row also carries ``_ts``, the winner's landing time, for incremental
+  loads; ``TableContract.align`` drops it before anything is stored.
 
 Foreign keys are hashed from the parent's business key, never looked up, so
 child and parent tables build independently and in parallel.
@@ -134,7 +136,7 @@ def latest_per_key(rows: DataFrame, key: list[str], columns: list[str],
     """
     w = Window.partitionBy(*key).orderBy(F.col(ts).desc_nulls_last(), *_column_order(columns))
     return (rows.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1).select(*columns))
+            .where(F.col("_rank") == 1).select(*columns, F.col(ts).alias("_ts")))
 
 
 def latest_then_convert(rows: DataFrame, key: list[str], columns: list[str],
@@ -151,7 +153,7 @@ def latest_then_convert(rows: DataFrame, key: list[str], columns: list[str],
     converted = newest.withColumns({out: html_to_text(src) for out, src in html_columns.items()})
     w2 = Window.partitionBy(*key).orderBy(*_column_order(columns))
     return (converted.withColumn("_rank", F.row_number().over(w2))
-            .where(F.col("_rank") == 1).select(*columns))
+            .where(F.col("_rank") == 1).select(*columns, F.col(ts).alias("_ts")))
 
 
 def _meta(run_date: dt.date | str) -> dict[str, Column]:
@@ -242,7 +244,7 @@ def _pairs(rows: DataFrame, other: str, run_date) -> DataFrame:
     return (rows.groupBy("article_id", other, "source_system")
             .agg(F.max("ingested_ts").alias("_ts"))
             .select("article_id", other, "source_system", utc_date("_ts").alias("ingestion_date"),
-                    F.lit(str(run_date)).cast("date").alias("processed_at")))
+                    F.lit(str(run_date)).cast("date").alias("processed_at"), "_ts"))
 
 
 def build_article_authors(versions: DataFrame, run_date) -> DataFrame:
@@ -294,7 +296,7 @@ def build_sources(bronze: DataFrame, run_date, adapters=ADAPTERS) -> DataFrame:
     return latest.select(
         "source_system", names[F.col("source_system")].alias("source_name"),
         F.col("url").alias("api_url"), utc_date("_ts").alias("ingestion_date"),
-        F.lit(str(run_date)).cast("date").alias("processed_at"))
+        F.lit(str(run_date)).cast("date").alias("processed_at"), "_ts")
 
 
 BUILDERS = {
