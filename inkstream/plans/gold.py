@@ -290,7 +290,7 @@ def article_star(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# --- reference SQL (DuckDB, over the same tables registered as views) --------------
+# --- checking SQL (DuckDB, over the same tables registered as views) --------------
 
 _SCORING_SQL = r"""
 scored AS (

@@ -151,7 +151,7 @@ def html_to_text(spark: SparkSession, root: str) -> DataFrame:
     return pages.select("page_id", html_text("html").alias("text"))
 
 
-# Reference SQL for html_to_text (DuckDB): a regular-expression recipe that
+# Checking SQL for html_to_text (DuckDB): a regular-expression recipe that
 # agrees with the HTML parser on the stored web pages (not on HTML in general).
 HTML_TO_TEXT_SQL = r"""
 WITH stripped AS (
@@ -171,7 +171,7 @@ FROM decoded
 """
 
 
-# Reference SQL (DuckDB) for the article elements of every landing, shared by
+# Checking SQL (DuckDB) for the article elements of every landing, shared by
 # explode_results, load_articles and load_sections.
 _ELEMENTS_SQL = """
 b AS (SELECT DISTINCT * FROM bronze_pages),

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against answers computed plainly in Python."""
+"""Queries without checking SQL, checked against answers computed plainly in Python."""
 
 from __future__ import annotations
 
