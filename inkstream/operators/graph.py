@@ -1,16 +1,16 @@
-"""Connected components of bipartite graphs, as iterated DataFrame joins.
-
-Nodes (articles, authors) link through hubs (media URLs, articles). Rather
-than building node-to-node edges, which would emit every pair of nodes
-sharing a hub, labels flow through the hubs: each round a hub takes the
-smallest label of its nodes, and each node the smallest label of its hubs.
-Labels only decrease, so the rounds stop when none changes; the final label
-of a node is the smallest node id in its component, whatever the number of
-rounds. A hub shared by a huge number of nodes is one group of a ``min``
-aggregate, which Spark combines map-side before the shuffle.
-
-Each round's labels are checkpointed to the cluster's shared checkpoint
-folder, so lineage stays short and a lost executor recomputes one round.
+"""Connected components as iterated DataFrame joins, in few rounds for any shape.
+
+Each round applies two steps to the edge list. *Large star*: every node links
+its larger neighbours to its smallest neighbour. *Small star*: every node
+links its smaller neighbours, and itself, to the smallest of them. Both keep
+the components as they are and shorten paths by a factor, so a chain of n
+nodes collapses in about log n rounds; the rounds end when every node links
+straight to the smallest of its component.
+
+The minimum of a node's neighbours is an aggregate that Spark combines before
+the shuffle, and the joins on a node with many neighbours are split by
+adaptive execution. Each round's edges are checkpointed to the cluster's
+shared checkpoint folder, so a lost executor recomputes one round.
 """
 
 from __future__ import annotations
@@ -27,25 +27,53 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")
 
 
-def bipartite_components(edges: DataFrame, node: str, hub: str, max_rounds: int = 100) -> DataFrame:
-    """(node, component) where component is the smallest node id connected to it."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select(node, hub).where(F.col(node).isNotNull() & F.col(hub).isNotNull()).distinct()
-    links = links.checkpoint()
-    labels = links.select(node).distinct().withColumn("label", F.col(node))
-    for _ in range(max_rounds):
-        hub_labels = links.join(labels, node).groupBy(hub).agg(F.min("label").alias("label"))
-        new_labels = (links.join(hub_labels, hub).groupBy(node).agg(F.min("label").alias("label"))
-                      .checkpoint())
-        changed = (new_labels.join(labels.withColumnRenamed("label", "_old"), node)
-                   .where(F.col("label") < F.col("_old")).limit(1).count())
-        labels = new_labels
-        if changed == 0:
+def _to_smallest(edges: DataFrame) -> DataFrame:
+    """One round over edges (node, other) with other < node; returns such edges again."""
+    both = edges.unionByName(edges.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+    large = (both.where(F.col("other") > F.col("node")).join(least, "node")
+             .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct())
+    least = large.groupBy("node").agg(F.min("other").alias("least"))
+    moved = (large.join(least, "node").where(F.col("other") != F.col("least"))
+             .select(F.col("other").alias("node"), F.col("least").alias("other")))
+    return moved.unionByName(least.withColumnRenamed("least", "other")).distinct()
+
+
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node with an edge to another one.
+
+    ``component`` is the smallest node reachable. Edges with a null end or
+    between a node and itself are ignored; repeats and either direction are fine.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    links = (edges.where(F.col(a) != F.col(b))
+             .select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
+             .distinct().checkpoint())
+    while True:
+        ends = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            links.select(F.col("other").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        open_ends = (ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+                     .where((F.col("up") > 1) | ((F.col("up") == 1) & (F.col("down") == 1))))
+        if open_ends.isEmpty():
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(node, F.col("label").alias("component"))
+        links = _to_smallest(links).checkpoint()
+    roots = links.select(F.col("other").alias("node")).distinct()
+    return links.withColumnRenamed("other", "component").unionByName(
+        roots.withColumn("component", F.col("node")))
+
+
+def bipartite_components(edges: DataFrame, node: str, hub: str) -> DataFrame:
+    """(node, component) for nodes that link through hubs; component is the smallest node id.
+
+    Every node of a hub is linked to the hub's smallest node only, never to
+    each other node of it, so the edges stay as many as the links given.
+    """
+    links = edges.select(node, hub).where(F.col(node).isNotNull() & F.col(hub).isNotNull()).distinct()
+    least = links.groupBy(hub).agg(F.min(node).alias("_least"))
+    found = components(links.join(least, hub).select(node, "_least"), node, "_least")
+    alone = links.select(node).distinct()
+    return (alone.join(found.withColumnRenamed("node", node), node, "left")
+            .select(node, F.coalesce("component", node).alias("component")))
 
 
 def sized_components(labels: DataFrame, node: str, min_size: int = 2) -> DataFrame:
