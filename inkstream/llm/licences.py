@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstream.llm.texts import plain_words, whole_text
+from inkstream.llm.texts import plain_words, text_function, whole_text
 from inkstream.plans.common import read
 
 LONG = 4
@@ -175,7 +175,7 @@ def licences(text: Column, templates: tuple[tuple[str, str], ...] = TEMPLATES,
     known = tuple((tuple(plain_words(p)), label) for p, label in phrases)
     words = tuple(tuple(plain_words(t)) for _, t in templates) + tuple(p for p, _ in known)
 
-    @F.pandas_udf("n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "
+    @text_function("n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "
                   "labels array<string>, score double, spans array<struct<label: string, start: long, end: long>>")
     def column(texts: pd.Series) -> pd.DataFrame:
         rows = []

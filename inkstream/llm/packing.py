@@ -35,7 +35,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstream.llm.texts import whole_text
+from inkstream.llm.texts import small_batches, whole_text
 from inkstream.plans.common import materialize, read
 
 CAPACITY = 1024
@@ -136,6 +136,7 @@ def _tokenized(batch: pa.RecordBatch, ranks_file: str, capacity: int) -> pa.Arra
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Packs documents (doc_id, text); one row per piece with its sequence and offset there."""
+    small_batches()
     ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     docs = docs.select("doc_id", whole_text().alias("text"))
     schema = (f"length long, pieces array<struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, "

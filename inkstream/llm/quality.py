@@ -26,7 +26,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstream.llm.texts import whole_text
+from inkstream.llm.texts import text_function, whole_text
 from inkstream.plans.common import materialize, read
 
 MAX_ROWS = 20_000
@@ -67,7 +67,7 @@ def text_statistics(text: str) -> tuple[float, ...]:
 
 def statistics(text: Column) -> Column:
     """A struct of ``STATISTICS`` for a text column."""
-    @F.pandas_udf(", ".join(f"{name} double" for name in STATISTICS))
+    @text_function(", ".join(f"{name} double" for name in STATISTICS))
     def column(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_statistics(t) for t in texts], columns=list(STATISTICS), dtype=float)
     return column(text)

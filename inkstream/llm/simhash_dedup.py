@@ -38,7 +38,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstream.llm.texts import whole_text
+from inkstream.llm.texts import text_function, whole_text
 from inkstream.operators.graph import components
 from inkstream.plans.common import materialize, read
 
@@ -74,7 +74,7 @@ def simhash(text: str, shingle: int = 4) -> int:
 
 def fingerprints(text: Column, shingle: int = 4) -> Column:
     """SimHash of a text column, as a long with the fingerprint's 64 bits."""
-    @F.pandas_udf("long")
+    @text_function("long")
     def column(texts: pd.Series) -> pd.Series:
         return pd.Series(np.array([simhash(t, shingle) for t in texts], np.uint64).view(np.int64))
     return column(text)

@@ -3,10 +3,25 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Rows that Spark hands to Python at once. Texts can be very long, so batches stay short.
+BATCH_ROWS = 500
+
+
+def small_batches() -> None:
+    """Makes the session hand rows to Python in batches that hold long texts in little memory."""
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+
+
+def text_function(returns: str) -> Callable:
+    """Turns a function over a series of texts into a column function, fed in small batches."""
+    small_batches()
+    return F.pandas_udf(returns)
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """The text; null counts as empty."""

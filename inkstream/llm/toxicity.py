@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkstream.llm.texts import plain_words, whole_text
+from inkstream.llm.texts import plain_words, text_function, whole_text
 from inkstream.plans.common import materialize, read
 
 MAX_ROWS = 20_000
@@ -88,7 +88,7 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, penalty: float = 1.0, steps: i
 
 
 def _distinct_words(text: Column) -> Column:
-    @F.pandas_udf("array<binary>")
+    @text_function("array<binary>")
     def column(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(set(plain_words(t))))
     return column(text)
@@ -127,7 +127,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, m
 
 def severity(text: Column, model: SeverityModel) -> Column:
     """(severity, toxic_probability) of a text column."""
-    @F.pandas_udf("severity double, toxic_probability double")
+    @text_function("severity double, toxic_probability double")
     def column(texts: pd.Series) -> pd.DataFrame:
         above = np.array([model.above(t) for t in texts]).reshape(-1, GRADES)
         return pd.DataFrame({"severity": above.sum(axis=1), "toxic_probability": above[:, 0]})
