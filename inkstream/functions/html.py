@@ -38,23 +38,38 @@ class _TextCollector(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
         self._skip_depth = 0
+        self._open = False  # whether the last part's text node goes on
 
     def reset(self) -> None:
         super().reset()
         self.parts = []
         self._skip_depth = 0
+        self._open = False
 
     def handle_starttag(self, tag, attrs):
+        self._open = False
         if tag in _SKIPPED:
             self._skip_depth += 1
 
+    def handle_comment(self, data):
+        self._open = False
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
+
     def handle_endtag(self, tag):
+        self._open = False
         if tag in _SKIPPED and self._skip_depth:
             self._skip_depth -= 1
 
     def handle_data(self, data):
-        if not self._skip_depth:
+        if self._skip_depth:
+            return
+        # The parser hands a text node over in pieces where it holds a bare "<" or "&".
+        if self._open:
+            self.parts[-1] += data
+        else:
             self.parts.append(data)
+        self._open = True
 
 
 def html_to_text_value(raw: str | None, parser: _TextCollector | None = None) -> str:

@@ -19,8 +19,12 @@ def _col(c: Column | str) -> Column:
 
 
 def instant(c: Column | str) -> Column:
-    """Parse ISO-8601 text ('Z', '+00:00' or '+0000' offsets) to a timestamp; bad text gives null."""
-    return _col(c).try_cast("timestamp")
+    """Parse ISO-8601 text ('Z', '+00:00' or '+0000' offsets) to a timestamp.
+
+    Text that doesn't start with a full date gives null; a bare time would
+    otherwise be read as a time of the current day.
+    """
+    return F.when(_col(c).cast("string").rlike(r"^\s*\d{4}-\d{2}-\d{2}"), _col(c).try_cast("timestamp"))
 
 
 def utc_date(ts: Column | str) -> Column:

@@ -71,20 +71,18 @@ def emotions(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
     without hits gets one 'neutral' row (hits 0, share 0, dominant).
     """
     lex = broadcast_if_small(clean_lexicon(lexicon).select("word", "emotion").distinct())
-    toks = article_tokens(scored)
-    hits = (toks.join(lex, toks["token"] == lex["word"])
-            .groupBy("article_id", "emotion").agg(F.count(F.lit(1)).alias("hits")))
+    # Articles without hits keep a row without an emotion, so the text is read once.
+    toks = article_tokens(scored, outer=True)
+    hits = (toks.join(lex, toks["token"] == lex["word"], "left")
+            .groupBy("article_id", "emotion").agg(F.count("emotion").alias("hits")))
     per_article = Window.partitionBy("article_id")
     ranked = Window.partitionBy("article_id").orderBy(F.col("hits").desc(), F.col("emotion").asc())
-    scored_hits = hits.select(
-        "article_id", "emotion", "hits",
-        (F.col("hits") / F.sum("hits").over(per_article)).alias("share"),
-        (F.row_number().over(ranked) == 1).alias("is_dominant"))
-    neutral = (scored.select("article_id").join(hits.select("article_id"), "article_id", "left_anti")
-               .select("article_id", F.lit("neutral").alias("emotion"),
-                       F.lit(0).cast("bigint").alias("hits"), F.lit(0.0).alias("share"),
-                       F.lit(True).alias("is_dominant")))
-    return scored_hits.unionByName(neutral)
+    return (hits.withColumn("total", F.sum("hits").over(per_article))
+            .withColumn("is_dominant", F.row_number().over(ranked) == 1)
+            .where(F.col("emotion").isNotNull() | (F.col("total") == 0))
+            .select("article_id", F.coalesce("emotion", F.lit("neutral")).alias("emotion"), "hits",
+                    F.when(F.col("total") == 0, 0.0).otherwise(F.col("hits") / F.col("total")).alias("share"),
+                    "is_dominant"))
 
 
 def dominant_emotion(emotion_rows: DataFrame) -> DataFrame:

@@ -54,10 +54,10 @@ class TableContract:
         return [f.name for f in self.schema.fields]
 
     def align(self, df: DataFrame) -> DataFrame:
-        """Missing columns become null, extras are dropped, types are cast."""
+        """Missing columns become null, extras are dropped, values that don't fit the type become null."""
         present = set(df.columns)
         return df.select(*[
-            (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
+            (F.col(f.name) if f.name in present else F.lit(None)).try_cast(f.dataType).alias(f.name)
             for f in self.schema.fields])
 
 
@@ -156,9 +156,14 @@ def latest_then_convert(rows: DataFrame, key: list[str], columns: list[str],
             .where(F.col("_rank") == 1).select(*columns, F.col(ts).alias("_ts")))
 
 
-def _meta(run_date: dt.date | str) -> dict[str, Column]:
+def _run_day(run_date: dt.date | str | None) -> Column:
+    """The given run date, or the current one (UTC, as the session's zone is)."""
+    return F.lit(str(run_date)).cast("date") if run_date else F.current_date()
+
+
+def _meta(run_date: dt.date | str | None) -> dict[str, Column]:
     return {"ingestion_date": F.col("landed_date"),
-            "processed_at": F.lit(str(run_date)).cast("date")}
+            "processed_at": _run_day(run_date)}
 
 
 # --- builders ----------------------------------------------------------------
@@ -244,7 +249,7 @@ def _pairs(rows: DataFrame, other: str, run_date) -> DataFrame:
     return (rows.groupBy("article_id", other, "source_system")
             .agg(F.max("ingested_ts").alias("_ts"))
             .select("article_id", other, "source_system", utc_date("_ts").alias("ingestion_date"),
-                    F.lit(str(run_date)).cast("date").alias("processed_at"), "_ts"))
+                    _run_day(run_date).alias("processed_at"), "_ts"))
 
 
 def build_article_authors(versions: DataFrame, run_date) -> DataFrame:
@@ -296,7 +301,7 @@ def build_sources(bronze: DataFrame, run_date, adapters=ADAPTERS) -> DataFrame:
     return latest.select(
         "source_system", names[F.col("source_system")].alias("source_name"),
         F.col("url").alias("api_url"), utc_date("_ts").alias("ingestion_date"),
-        F.lit(str(run_date)).cast("date").alias("processed_at"), "_ts")
+        _run_day(run_date).alias("processed_at"), "_ts")
 
 
 BUILDERS = {

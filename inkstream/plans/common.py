@@ -12,9 +12,11 @@ from inkstream.sources.bronze import read_bronze_table
 
 log = logging.getLogger("inkstream")
 
-# Run date stamped into processed_at when a job is not given one: the day
-# after the last landing covered by the stored tables, so reruns agree.
-DEFAULT_RUN_DATE = dt.date(2024, 7, 8)
+# Run date stamped into processed_at when a job is not given one: the current UTC date.
+DEFAULT_RUN_DATE: dt.date | None = None
+
+# A scan of fewer splits than this is spread over the cores before its pages are parsed.
+FEW_SPLITS = 16
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,12 +28,11 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan of few splits over all cores before CPU-heavy parsing.
 
     A table stored as a handful of large row groups scans in a handful of
-    tasks. When the scan has fewer partitions than the session's
-    parallelism, the rows are redistributed round-robin; a large table,
-    which scans in many splits, is left as it is.
+    tasks. Only then are the rows redistributed round-robin, which moves a few
+    splits at most; a larger table is left as it is on a cluster of any size.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() < min(target, FEW_SPLITS):
         return df.repartition(target)
     return df
 

@@ -1,10 +1,12 @@
 """The scheduled day, end to end.
 
 1. Land the day's fetched API responses into the bronze store (failures recorded).
-2. Load every configured source's slice of the latest landing day into the
-   stored typed tables (one failing source does not stop the others).
+2. Load everything just landed, of whatever day, into the stored typed tables,
+   source by source (one failing source does not stop the others).
 3. Refresh the gold outputs from the stored tables: sentiment and emotion
-   scores, and the insight serving table (upserted on article_id).
+   scores, and from these the insight serving table (upserted on article_id).
+
+All of it is kept under ``store``; given again the next day, it is brought up to date.
 
 Returns one status row per step and output with its row count.
 """
@@ -12,43 +14,39 @@ Returns one status row per step and output with its row count.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from inkstream.operators import scoring
-from inkstream.plans.common import DEFAULT_RUN_DATE, bronze, read, work_dir
+from inkstream.plans.common import DEFAULT_RUN_DATE, read, work_dir
 from inkstream.plans.gold import refresh_insights
-from inkstream.plans.landing import land
-from inkstream.plans.upserts import configured_sources, read_stored, run_sources, seed_store
-from inkstream.sources.bronze import read_bronze_store
+from inkstream.plans.landing import as_envelopes, failed_fetches, land, landed_pages
+from inkstream.plans.upserts import configured_sources, open_store, read_stored, run_sources
 from inkstream.sources.storage import write_table
 
 
-def daily_refresh(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
-    """Land new fetches, load all sources into the typed tables, refresh gold outputs."""
-    out = work_dir(spark, "daily")
+def daily_refresh(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DATE, store: str | None = None) -> DataFrame:
+    """Land new fetches, load all of them into the typed tables, refresh gold outputs."""
+    out = store or work_dir(spark, "daily")
     report = []
 
-    land(read(spark, root, "fetch_responses"), f"{out}/bronze", f"{out}/fetch_failures")
-    landed = read_bronze_store(spark, f"{out}/bronze")
+    fetches = read(spark, root, "fetch_responses")
+    land(fetches, f"{out}/bronze", f"{out}/fetch_failures")
+    landed = as_envelopes(landed_pages(fetches))
     report.append(("land", "bronze_pages", landed.count()))
-    report.append(("land", "fetch_failures", spark.read.parquet(f"{out}/fetch_failures").count()))
-
-    pages = bronze(spark, root).unionByName(landed)
-    day = pages.agg(F.max("ingestion_date")).first()[0]
-    store = f"{out}/tables"
-    seed_store(spark, root, store)
-    status = run_sources(spark, pages, store, configured_sources(read(spark, root, "feed_sections")),
-                         day, run_date)
-    for row in status.collect():
+    report.append(("land", "fetch_failures", failed_fetches(fetches).count()))
+
+    tables = open_store(spark, root, f"{out}/tables")
+    sources = configured_sources(read(spark, root, "feed_sections"))
+    for row in run_sources(spark, landed, tables, sources, run_date).collect():
         report.append((f"load:{row['status']}", row["source"], row["articles"]))
 
-    scored = scoring.scored_articles(read_stored(spark, store, "articles"),
-                                     read_stored(spark, store, "article_content"))
+    scored = scoring.scored_articles(read_stored(spark, tables, "articles"),
+                                     read_stored(spark, tables, "article_content"))
     lexicon = read(spark, root, "emotion_lexicon")
     for name, df in (("sentiment_scores", scoring.sentiment(scored, lexicon)),
                      ("emotion_scores", scoring.emotions(scored, lexicon))):
         write_table(df, f"{out}/gold/{name}")
         report.append(("gold", name, spark.read.parquet(f"{out}/gold/{name}").count()))
-    insights = refresh_insights(scored, lexicon, f"{out}/gold/insights")
+    insights = refresh_insights(scored, spark.read.parquet(f"{out}/gold/sentiment_scores"),
+                                spark.read.parquet(f"{out}/gold/emotion_scores"), f"{out}/gold/insights")
     report.append(("gold", "insights", insights.stored_after))
     return spark.createDataFrame(report, "step string, output string, rows bigint")

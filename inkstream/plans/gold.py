@@ -141,27 +141,27 @@ def source_comparison(spark: SparkSession, root: str) -> DataFrame:
     return compare_sources(scores, read(spark, root, "silver_sections"))
 
 
-def insight_rows(scored: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """One serving row per article: headline, score, label and dominant emotion."""
-    sent = scoring.sentiment(scored, lexicon).select("article_id", "score", "label")
-    dom = scoring.dominant_emotion(scoring.emotions(scored, lexicon))
+def insight_rows(scored: DataFrame, sentiment: DataFrame, emotions: DataFrame) -> DataFrame:
+    """One serving row per article, from its scores: headline, score, label and dominant emotion."""
     return (scored.select("article_id", "source_system", "publication_date", "headline")
-            .join(sent, "article_id", "left").join(dom, "article_id", "left"))
+            .join(sentiment.select("article_id", "score", "label"), "article_id", "left")
+            .join(scoring.dominant_emotion(emotions), "article_id", "left"))
 
 
 INSIGHT_COLUMNS = ["article_id", "source_system", "publication_date", "headline", "score",
                    "label", "dominant_emotion"]
 
 
-def refresh_insights(scored: DataFrame, lexicon: DataFrame, path: str):
+def refresh_insights(scored: DataFrame, sentiment: DataFrame, emotions: DataFrame, path: str):
     """Upsert the insight rows into the serving table at ``path`` (keyed by article_id)."""
-    return upsert(insight_rows(scored, lexicon).select(*INSIGHT_COLUMNS), path, ["article_id"])
+    return upsert(insight_rows(scored, sentiment, emotions).select(*INSIGHT_COLUMNS), path, ["article_id"])
 
 
-def insights_table(spark: SparkSession, root: str) -> DataFrame:
-    """The serving table of per-article insights, kept current by upsert on article_id."""
-    path = f"{work_dir(spark, 'insights')}/insights"
-    refresh_insights(_scored(spark, root), _lexicon(spark, root), path)
+def insights_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The serving table of per-article insights, kept current at ``path`` by upsert on article_id."""
+    path = path or f"{work_dir(spark, 'insights')}/insights"
+    scored, lexicon = _scored(spark, root), _lexicon(spark, root)
+    refresh_insights(scored, scoring.sentiment(scored, lexicon), scoring.emotions(scored, lexicon), path)
     return spark.read.parquet(path).select(*INSIGHT_COLUMNS)
 
 

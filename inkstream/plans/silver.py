@@ -16,14 +16,9 @@ from inkstream.functions.times import utc_date
 from inkstream.operators.silver import build_tables, contract, null_key_mentions
 from inkstream.operators.versions import dedupe_versions, explode_results as explode_results_op
 from inkstream.operators.versions import explode_versions, version_headers
-from inkstream.plans.common import DEFAULT_RUN_DATE, bronze, log, materialize, read, work_dir
+from inkstream.plans.common import DEFAULT_RUN_DATE, bronze, materialize, read, work_dir
 from inkstream.sources.storage import write_table
 
-ENTITY_OF_TABLE = {"articles": "article", "article_content": "article", "authors": "author",
-                   "tags": "tag", "article_media": "media", "article_authors": "author",
-                   "article_tags": "tag"}
-
-
 def null_key_counts(versions: DataFrame) -> DataFrame:
     """Rows set aside for a null key part, per source, landing day and entity."""
     per_version = null_key_mentions(versions)
@@ -49,22 +44,14 @@ def explode_results(spark: SparkSession, root: str) -> DataFrame:
 
 def load_table(spark: SparkSession, root: str, name: str, run_date=DEFAULT_RUN_DATE,
                out_path: str | None = None) -> DataFrame:
-    """Build one silver table from all landed pages, write it, and return it."""
+    """Build one silver table from all landed pages, write it, and return it.
+
+    Rows set aside for a null key part are counted by ``null_key_report``.
+    """
     pages = bronze(spark, root)
-    entity = ENTITY_OF_TABLE.get(name)
-    # Parsed once: the table and the count of set-aside rows share the versions.
-    versions = explode_versions(pages).persist() if entity else explode_versions(pages)
-    try:
-        c = contract(name)
-        table = c.align(build_tables(versions, pages, run_date, [name])[name])
-        out_path = out_path or work_dir(spark, name)
-        write_table(table, out_path, c.partition_by)
-        if entity:
-            set_aside = (null_key_counts(versions).where(F.col("entity") == entity)
-                         .agg(F.sum("rows")).first()[0] or 0)
-            log.info("%s: %d rows set aside for a null key part", name, set_aside)
-    finally:
-        versions.unpersist()
+    c = contract(name)
+    out_path = out_path or work_dir(spark, name)
+    write_table(c.align(build_tables(explode_versions(pages), pages, run_date, [name])[name]), out_path, c.partition_by)
     return c.align(spark.read.parquet(out_path))
 
 
@@ -231,7 +218,7 @@ r AS (
          md5(concat_ws('||', source_system, section_key)) AS section_id, true AS is_live,
          CASE WHEN regexp_full_match(wordcount_text, '[0-9]+') THEN TRY_CAST(wordcount_text AS INTEGER) END
            AS wordcount,
-         CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at, ts
+         CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, CAST(timezone('UTC', now()) AS DATE) AS processed_at, ts
   FROM x WHERE sid IS NOT NULL),
 k AS (SELECT *, row_number() OVER (
         PARTITION BY article_id
@@ -248,7 +235,7 @@ LOAD_SECTIONS_SQL = "WITH " + _ELEMENTS_SQL + """,
 r AS (
   SELECT md5(concat_ws('||', source_system, section_key)) AS section_id, source_system,
          section_key AS source_section_id, section_name, subsection_name,
-         CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at, ts
+         CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, CAST(timezone('UTC', now()) AS DATE) AS processed_at, ts
   FROM x WHERE section_key IS NOT NULL),
 k AS (SELECT *, row_number() OVER (
         PARTITION BY section_id
@@ -288,7 +275,7 @@ m AS (
                                              ELSE '$.taxonomy.tags' END) = 'ARRAY'),
 r AS (SELECT md5(concat_ws('||', source_system, tag_type, tag_value)) AS tag_id, source_system, tag_type,
              tag_value, CAST(timezone('UTC', ts) AS DATE) AS ingestion_date,
-             DATE '2024-07-08' AS processed_at, ts
+             CAST(timezone('UTC', now()) AS DATE) AS processed_at, ts
       FROM m WHERE tag_type IS NOT NULL AND tag_value IS NOT NULL),
 k AS (SELECT *, row_number() OVER (PARTITION BY tag_id ORDER BY ts DESC NULLS LAST, tag_id, source_system,
                                    tag_type, tag_value, ingestion_date NULLS LAST) AS rn FROM r)
@@ -351,7 +338,7 @@ mediam AS (
 LOAD_ARTICLE_TAGS_SQL = "WITH " + _ELEMENTS_SQL + "," + _LINK_MENTIONS_SQL + """
 SELECT md5(concat_ws('||', source_system, sid)) AS article_id,
        md5(concat_ws('||', source_system, tag_type, tag_value)) AS tag_id, source_system,
-       CAST(timezone('UTC', max(ts)) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at
+       CAST(timezone('UTC', max(ts)) AS DATE) AS ingestion_date, CAST(timezone('UTC', now()) AS DATE) AS processed_at
 FROM tagm
 WHERE sid IS NOT NULL AND tag_type IS NOT NULL AND tag_value IS NOT NULL
   AND (source_system <> 'the_guardian' OR tag_type <> 'contributor')
@@ -361,7 +348,7 @@ GROUP BY 1, 2, 3
 LOAD_ARTICLE_AUTHORS_SQL = "WITH " + _ELEMENTS_SQL + "," + _LINK_MENTIONS_SQL + """
 SELECT md5(concat_ws('||', source_system, sid)) AS article_id,
        md5(concat_ws('||', source_system, source_author_id)) AS author_id, source_system,
-       CAST(timezone('UTC', max(ts)) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at
+       CAST(timezone('UTC', max(ts)) AS DATE) AS ingestion_date, CAST(timezone('UTC', now()) AS DATE) AS processed_at
 FROM authm
 WHERE sid IS NOT NULL AND source_author_id IS NOT NULL
 GROUP BY 1, 2, 3
@@ -375,7 +362,7 @@ r AS (
          CASE WHEN regexp_full_match(width, '[0-9]+') THEN TRY_CAST(width AS INTEGER) END AS width,
          CASE WHEN regexp_full_match(height, '[0-9]+') THEN TRY_CAST(height AS INTEGER) END AS height,
          relation, CAST(NULL AS INTEGER) AS duration_seconds, CAST(NULL AS VARCHAR) AS thumbnail_url,
-         CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at, ts
+         CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, CAST(timezone('UTC', now()) AS DATE) AS processed_at, ts
   FROM mediam WHERE sid IS NOT NULL AND media_url IS NOT NULL),
 k AS (SELECT *, row_number() OVER (
         PARTITION BY media_id
@@ -417,6 +404,6 @@ SELECT source_system,
        CASE source_system WHEN 'the_guardian' THEN 'The Guardian'
                           WHEN 'new_york_times' THEN 'The New York Times'
                           WHEN 'washington_post' THEN 'The Washington Post' END AS source_name,
-       url AS api_url, CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, DATE '2024-07-08' AS processed_at
+       url AS api_url, CAST(timezone('UTC', ts) AS DATE) AS ingestion_date, CAST(timezone('UTC', now()) AS DATE) AS processed_at
 FROM k WHERE rn = 1
 """

@@ -32,6 +32,12 @@ def _strings(*names: str) -> T.StructType:
     return _struct(*[(n, S) for n in names])
 
 
+def _nested(path: tuple[str, ...], dtype: T.DataType) -> T.DataType:
+    for name in reversed(path):
+        dtype = _struct((name, dtype))
+    return dtype
+
+
 AUTHOR_MENTION = _strings("source_author_id", "first_name", "last_name", "bio", "twitter_handle")
 TAG_MENTION = _struct(("tag_type", S), ("tag_value", S), ("linked", T.BooleanType()))
 MEDIA_MENTION = _strings("media_type", "media_url", "mime_type", "caption", "credit",
@@ -63,10 +69,7 @@ class Adapter:
 
     @property
     def payload_schema(self) -> T.DataType:
-        dtype: T.DataType = T.ArrayType(self.element_schema)
-        for name in reversed(self.results_path):
-            dtype = _struct((name, dtype))
-        return dtype
+        return _nested(self.results_path, T.ArrayType(self.element_schema))
 
     def results(self, parsed: Column) -> Column:
         for name in self.results_path:
@@ -74,9 +77,17 @@ class Adapter:
         return parsed
 
     def articles(self, payload: Column, section: Column) -> Column:
-        """Array of ARTICLE structs for a payload text; null if not an object with results."""
-        parsed = F.from_json(payload, self.payload_schema)
-        return F.transform(self.results(parsed), lambda e: self.project(e, section))
+        """Array of ARTICLE structs for a payload text; null if not an object with results.
+
+        An element that isn't an object makes the whole array unreadable under
+        the schema. Only then are the elements read as texts and parsed one by
+        one, so the page's other articles are kept.
+        """
+        elements = self.results(F.from_json(payload, self.payload_schema))
+        texts = self.results(F.from_json(payload, _nested(self.results_path, T.ArrayType(S))))
+        single = F.filter(F.transform(texts, lambda t: F.when(
+            F.json_object_keys(t).isNotNull(), F.from_json(t, self.element_schema))), lambda e: e.isNotNull())
+        return F.transform(F.coalesce(elements, single), lambda e: self.project(e, section))
 
 
 def _article(**values: Column) -> Column:
@@ -226,16 +237,13 @@ def payload_status(payload: Column, key: Column, adapters=ADAPTERS, by: str = "s
     is the array's size, or null when there is no array. A publisher without
     an adapter has no result array to find.
     """
-    parsed = {}
-    for a in adapters:
-        value = a.source if by == "source" else a.source_system
-        parsed[value] = F.from_json(payload, a.payload_schema)
-    is_object = dispatch(key, {k: p.isNotNull() for k, p in parsed.items()},
-                         default=F.json_object_keys(payload).isNotNull())
-    size = dispatch(key, {k: F.size(a.results(parsed[k])) for k, a in zip(parsed, adapters)})
+    # Elements are counted as texts, so no article is parsed for its page's status.
+    size = dispatch(key, {
+        a.source if by == "source" else a.source_system:
+            F.size(a.results(F.from_json(payload, _nested(a.results_path, T.ArrayType(S))))) for a in adapters})
     size = F.when(size >= 0, size)
     status = (F.when(payload.isNull(), "null")
-              .when(~F.coalesce(is_object, F.lit(False)), "unparseable")
+              .when(F.json_object_keys(payload).isNull(), "unparseable")
               .when(size.isNull(), "no_results")
               .when(size == 0, "empty")
               .otherwise("ok"))

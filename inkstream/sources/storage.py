@@ -1,31 +1,30 @@
 """Stored tables: Parquet datasets under a shared root, and upserts into them.
 
 Parquet has no MERGE, and a path cannot be overwritten while the same plan
-reads it, so ``upsert`` works in stages, each one an ordinary Spark write:
-
-1. stage the incoming rows (this also cuts their lineage);
-2. find the partitions to rewrite: those of incoming rows plus those now
-   holding their keys (a key may move when an article lands on a new day);
-3. write the merged content of just those partitions (stored rows minus the
-   incoming keys, plus the incoming rows) to a second staging folder;
-4. swap it in with dynamic partition overwrite, which replaces only the
-   partitions present in the staged output, and overwrite partitions left
-   empty with no rows.
-
-Untouched partitions are never read or written. The swap assumes a single
-writer per table and is not atomic across partitions: a failure during step 4
-can leave some partitions old and some new, and rerunning the same upsert
-repairs it, since upserts are idempotent.
+reads it, so an upsert has two steps, each made of ordinary Spark writes.
+
+``prepare_upsert`` finds the partitions to rewrite (those of incoming rows plus
+those now holding their keys, as a key moves when an article lands on a new
+day) and writes their merged content to a staging folder. The table isn't
+touched, so a failure here changes nothing.
+
+``apply_upsert`` notes the staged content in a small table beside the stored
+one, swaps it in with dynamic partition overwrite, and clears the note. If the
+swap breaks off, note and staged content stay, and the next upsert or
+``recover`` finishes it before anything else, so no stored row is lost.
+
+Untouched partitions are never rewritten. The swap assumes a single writer per
+table.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -52,7 +51,15 @@ def remove_path(spark: SparkSession, path: str) -> None:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path) and path_exists(spark, f"{path}/_SUCCESS")
+    """Whether ``path`` holds a table, told by readable data files rather than by a marker file."""
+    if not path_exists(spark, path):
+        return False
+    try:
+        return bool(spark.read.parquet(path).columns)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return False
+        raise
 
 
 # --- plain writes ----------------------------------------------------------------
@@ -61,10 +68,11 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[s
                 mode: str = "overwrite") -> None:
     """Write a whole table (create, or replace when ``mode='overwrite'``).
 
-    Partitioned tables are clustered by their partition columns first so each
-    task writes few files per partition.
+    Rows of partitioned tables are brought together by partition first, so that
+    few files are written for each; adaptive execution splits large partitions
+    over several tasks.
     """
-    writer_df = df.repartition(*[F.col(c) for c in partition_by]) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -93,101 +101,122 @@ class UpsertReport:
     stored_after: int  # rows in the table afterwards
 
 
-def _partition_dir(path: str, column: str, value) -> str:
-    if isinstance(value, (dt.date, dt.datetime)):
-        value = value.isoformat()
-    return f"{path}/{column}={value}"
+# Name of the folder that holds rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _list_partitions(spark: SparkSession, path: str, column: str) -> set[str]:
-    """Values of a partition column present as folders under ``path``."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return set()
-    prefix = f"{column}="
-    return {st.getPath().getName()[len(prefix):] for st in fs.listStatus(p)
-            if st.isDirectory() and st.getPath().getName().startswith(prefix)}
+@dataclass(frozen=True)
+class Merge:
+    """An upsert that is worked out and staged, ready to be applied."""
 
+    path: str
+    staging: str                 # folder made for this upsert
+    merged: str | None           # staged content of the partitions to replace; None if nothing changes
+    partition: str | None
+    emptied: tuple[str, ...]     # partitions that no longer hold rows
+    incoming: int
+    matched: int
 
-def upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, ...],
-           partition_by: list[str] | tuple[str, ...] = (), staging_root: str | None = None,
-           keep_later: str | None = None) -> UpsertReport:
-    """Merge ``incoming`` into the table at ``path`` on ``key``.
 
-    An incoming row replaces every stored row with its key, nulls included;
-    new keys are added; nothing is deleted; an empty ``incoming`` changes
-    nothing. With ``keep_later`` (a column such as ``ingestion_date``) a
-    stored row whose value is later than the incoming one is kept instead.
-    ``incoming`` must hold one row per key. Partitioned tables take at most
-    one partition column.
-    """
+def _partition(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
+
+
+def _swap(spark: SparkSession, path: str, merged: str, partition: str | None, emptied: list[str]) -> None:
+    """Put staged content in place; doing it again gives the same table."""
+    rows = spark.read.parquet(merged)
+    if partition is None:
+        rows.write.mode("overwrite").parquet(path)
+        return
+    (rows.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition).parquet(path))
+    # Overwritten with no rows by Spark's writer, so readers see it empty; the folder itself stays.
+    for value in emptied:
+        rows.drop(partition).limit(0).write.mode("overwrite").parquet(f"{path}/{partition}={value}")
+
+
+def _note(spark: SparkSession, path: str, rows: list[tuple]) -> None:
+    (spark.createDataFrame(rows, "merged string, partition string, emptied array<string>").coalesce(1)
+     .write.mode("overwrite").parquet(f"{path.rstrip('/')}_pending"))
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Finish a swap that an earlier run began and could not complete."""
+    note = f"{path.rstrip('/')}_pending"
+    if table_exists(spark, note):
+        for row in spark.read.parquet(note).collect():
+            log.warning("finishing an interrupted upsert of %s", path)
+            _swap(spark, path, row.merged, row.partition, row.emptied)
+            _note(spark, path, [])
+
+
+def prepare_upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, ...],
+                   partition_by: list[str] | tuple[str, ...] = (), keep_later: str | None = None) -> Merge:
+    """Work out and stage an upsert (see ``upsert``) without touching the table."""
     spark = incoming.sparkSession
-    key = list(key)
-    partition_by = list(partition_by)
     if len(partition_by) > 1:
         raise ValueError("upsert supports at most one partition column")
-    staging_root = f"{staging_root or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
+    key, partition = list(key), partition_by[0] if partition_by else None
+    recover(spark, path)
     columns = incoming.columns
-    exists = table_exists(spark, path)
-    stored = spark.read.parquet(path) if exists else None
-
-    if exists and keep_later:
-        stored_marks = stored.groupBy(*key).agg(F.max(keep_later).alias("_stored_mark"))
-        incoming = (incoming.join(stored_marks, key, "left")
+    stored = spark.createDataFrame([], incoming.schema)
+    if table_exists(spark, path):
+        # A partition column that holds only nulls has no type of its own.
+        stored = spark.read.parquet(path)
+        stored = stored.select(*[F.col(c).cast(incoming.schema[c].dataType).alias(c) if c in columns else F.col(c)
+                                 for c in stored.columns])
+    if keep_later:
+        marks = stored.groupBy(*key).agg(F.max(keep_later).alias("_stored_mark"))
+        incoming = (incoming.join(marks, key, "left")
                     .where(F.col("_stored_mark").isNull() | (F.col("_stored_mark") <= F.col(keep_later)))
                     .select(*columns))
 
-    staged_in = f"{staging_root}/incoming"
-    incoming.write.mode("overwrite").parquet(staged_in)
-    inc = spark.read.parquet(staged_in)
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     try:
-        if not exists:
-            n_incoming = inc.select(*key).distinct().count()
-            if n_incoming:
-                write_table(inc, path, partition_by, mode="overwrite")
-            after = spark.read.parquet(path).count() if n_incoming else 0
-            return UpsertReport(n_incoming, 0, after)
-
-        inc = inc.select(*stored.columns)
-        inc_keys = inc.select(*key, *partition_by).dropDuplicates(key)
-        # One pass over the stored keys gives the counts and, for partitioned
-        # tables, the partitions holding old copies of incoming keys.
-        old = stored.select(*key, *[F.col(c).alias("_old_" + c) for c in partition_by],
-                            F.lit(True).alias("_stored"))
-        probe = inc_keys.join(old, key, "left")
-        aggs = [F.count_distinct(*[F.col(k) for k in key]).alias("incoming"),
-                F.count_distinct(*[F.when(F.col("_stored"), F.col(k)) for k in key]).alias("matched")]
-        for c in partition_by:
-            aggs.append(F.collect_set(F.col(c).cast("string")).alias("new_parts"))
-            aggs.append(F.collect_set(F.col("_old_" + c).cast("string")).alias("old_parts"))
-        summary = probe.agg(*aggs).first()
-        n_incoming, n_matched = summary["incoming"], summary["matched"]
-        if n_incoming == 0:
-            return UpsertReport(0, 0, stored.count())
-
-        staged_out = f"{staging_root}/merged"
-        keys_only = inc_keys.select(*key)
-        if partition_by:
-            column = partition_by[0]
-            affected = sorted(set(summary["new_parts"]) | set(summary["old_parts"]))
-            kept = (stored.where(F.col(column).cast("string").isin(affected))
-                    .join(keys_only, key, "left_anti"))
-            write_table(kept.unionByName(inc), staged_out, partition_by, mode="overwrite")
-            present = _list_partitions(spark, staged_out, column)
-            (spark.read.parquet(staged_out).select(*stored.columns)
-             .repartition(F.col(column))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(column).parquet(path))
-            # A partition whose rows all moved away is overwritten with no rows by
-            # Spark's writer, so readers see it empty; the folder itself stays.
-            data_columns = [c for c in stored.columns if c != column]
-            for value in set(affected) - present:
-                (stored.select(*data_columns).limit(0).write.mode("overwrite")
-                 .parquet(_partition_dir(path, column, value)))
-        else:
-            merged = stored.join(keys_only, key, "left_anti").unionByName(inc)
-            write_table(merged, staged_out, (), mode="overwrite")
-            spark.read.parquet(staged_out).write.mode("overwrite").parquet(path)
-        return UpsertReport(n_incoming, n_matched, spark.read.parquet(path).count())
-    finally:
-        remove_path(spark, staging_root)
+        incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
+        inc = spark.read.schema(incoming.schema).parquet(f"{staging}/incoming").select(*stored.columns)
+        place = _partition(partition) if partition else F.lit("")
+        probe = (inc.select(*key, place.alias("_new")).dropDuplicates(key)
+                 .join(stored.select(*key, place.alias("_old")), key, "left"))
+        found = probe.agg(
+            F.count_distinct(*[F.col(k) for k in key]).alias("incoming"),
+            F.count_distinct(*[F.when(F.col("_old").isNotNull(), F.col(k)) for k in key]).alias("matched"),
+            F.array_union(F.collect_set("_new"), F.collect_set("_old")).alias("places")).first()
+        if not found.incoming:
+            return Merge(path, staging, None, partition, (), 0, 0)
+        affected = stored.where(place.isin(found.places)) if partition else stored
+        merged = affected.join(inc.select(*key), key, "left_anti").unionByName(inc)
+        merged.write.mode("overwrite").parquet(f"{staging}/merged")
+        emptied: set[str] = set()
+        if partition:
+            held = spark.read.schema(merged.schema).parquet(f"{staging}/merged").select(place).distinct().collect()
+            emptied = set(found.places) - {r[0] for r in held}
+        return Merge(path, staging, f"{staging}/merged", partition, tuple(sorted(emptied)), found.incoming, found.matched)
+    except BaseException:
+        remove_path(spark, staging)
+        raise
+
+
+def apply_upsert(spark: SparkSession, merge: Merge) -> UpsertReport:
+    """Put a prepared upsert in place; if this breaks off, the next upsert finishes it."""
+    if merge.merged:
+        _note(spark, merge.path, [(merge.merged, merge.partition, list(merge.emptied))])
+        _swap(spark, merge.path, merge.merged, merge.partition, list(merge.emptied))
+        _note(spark, merge.path, [])
+    remove_path(spark, merge.staging)
+    after = spark.read.parquet(merge.path).count() if table_exists(spark, merge.path) else 0
+    return UpsertReport(merge.incoming, merge.matched, after)
+
+
+def upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, ...],
+           partition_by: list[str] | tuple[str, ...] = (), keep_later: str | None = None) -> UpsertReport:
+    """Merge ``incoming`` into the table at ``path`` on ``key``.
+
+    An incoming row replaces every stored row with its key, nulls included;
+    new keys are added; nothing is deleted; an empty ``incoming`` changes
+    nothing. With ``keep_later`` (a column such as ``ingestion_date``) a
+    stored row whose value is later than the incoming one is kept instead.
+    ``incoming`` must hold one row per key. Partitioned tables take at most
+    one partition column; null is a partition like any other.
+    """
+    return apply_upsert(incoming.sparkSession, prepare_upsert(incoming, path, key, partition_by, keep_later))

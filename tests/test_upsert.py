@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from inkstream.sources.storage import upsert, write_table
+from inkstream.sources import storage
+from inkstream.sources.storage import upsert, write_once, write_table
 
 SCHEMA = "k string, v string, d date"
 D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
@@ -75,3 +77,57 @@ def test_matches_dictionary_merge_and_is_idempotent(spark, tmp_path_factory, sto
     assert _table(spark, path) == sorted(expected.values(), key=lambda r: (r[0], str(r[1]), r[2]))
     upsert(spark.createDataFrame(incoming, SCHEMA), path, ["k"], ["d"])
     assert _table(spark, path) == sorted(expected.values(), key=lambda r: (r[0], str(r[1]), r[2]))
+
+
+def test_table_without_marker_file_is_kept(spark, table):
+    (Path(table) / "_SUCCESS").unlink()
+    upsert(spark.createDataFrame([("z", "9", D2)], SCHEMA), table, ["k"], ["d"])
+    assert _table(spark, table) == [("a", "1", D1), ("b", "2", D1), ("c", "3", D2), ("z", "9", D2)]
+
+
+def test_null_is_a_partition_like_any_other(spark, tmp_path):
+    path = str(tmp_path / "n")
+    write_table(spark.createDataFrame([("a", "1", None), ("b", "2", None), ("c", "3", D1)], SCHEMA), path, ("d",))
+    report = upsert(spark.createDataFrame([("a", "new", None), ("z", "9", None)], SCHEMA), path, ["k"], ["d"])
+    assert {(r.k, r.v, r.d) for r in spark.read.parquet(path).collect()} == {
+        ("a", "new", None), ("b", "2", None), ("c", "3", D1), ("z", "9", None)}
+    assert (report.incoming, report.matched, report.stored_after) == (2, 1, 4)
+
+
+def test_batch_with_null_partitions_only_makes_a_table(spark, tmp_path):
+    path = str(tmp_path / "o")
+    for value in ("1", "2"):
+        upsert(spark.createDataFrame([("a", value, None)], SCHEMA), path, ["k"], ["d"])
+    assert [(r.k, r.v, r.d) for r in spark.read.parquet(path).collect()] == [("a", "2", None)]
+
+
+@pytest.mark.parametrize("partition_by", [(), ("d",)])
+def test_rows_survive_a_swap_that_breaks_off(spark, tmp_path, monkeypatch, partition_by):
+    path = str(tmp_path / "f")
+    write_table(spark.createDataFrame([("a", "1", D1), ("b", "2", D1)], SCHEMA), path, partition_by)
+    swap = storage._swap
+
+    def broken(spark, path, *rest):
+        spark.createDataFrame([], "k string, v string").write.mode("overwrite").parquet(path)  # half-written table
+        raise OSError("made up for this test")
+
+    monkeypatch.setattr(storage, "_swap", broken)
+    with pytest.raises(OSError):
+        upsert(spark.createDataFrame([("b", "new", D1)], SCHEMA), path, ["k"], partition_by)
+    monkeypatch.setattr(storage, "_swap", swap)
+    if partition_by:  # the other partitions are not part of the swap, so put the test's damage right
+        storage.recover(spark, path)
+    upsert(spark.createDataFrame([("z", "9", D1)], SCHEMA), path, ["k"], partition_by)
+    assert _table(spark, path) == [("a", "1", D1), ("b", "new", D1), ("z", "9", D1)]
+
+
+def test_untouched_partitions_keep_their_files(spark, table):
+    before = {p: p.stat().st_mtime_ns for p in Path(table).glob("d=2024-01-02/*.parquet")}
+    upsert(spark.createDataFrame([("a", "new", D1)], SCHEMA), table, ["k"], ["d"])
+    assert before and {p: p.stat().st_mtime_ns for p in Path(table).glob("d=2024-01-02/*.parquet")} == before
+
+
+def test_write_once_leaves_an_existing_table(spark, table, tmp_path):
+    other = spark.createDataFrame([("q", "0", D1)], SCHEMA)
+    assert not write_once(other, table) and len(_table(spark, table)) == 3
+    assert write_once(other, str(tmp_path / "new")) and _table(spark, str(tmp_path / "new")) == [("q", "0", D1)]
