@@ -22,7 +22,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from inkstream.llm.texts import whole_text
-from inkstream.plans.common import read
+from inkstream.plans.common import materialize, read
 
 SKETCH = 64
 IDS_PER_RANGE = 2048
@@ -71,10 +71,12 @@ def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
     span = F.coalesce(F.floor(F.col("doc_id") / IDS_PER_RANGE), F.lit(-(2**62)))
     firsts = rows.select("doc_id", span.alias("_range")).groupBy("_range").agg(F.min("doc_id").alias("_first"))
     ordered = W.orderBy("_range")
-    before = firsts.select(
+    # Written first, so that its size is known: texts then move only once where it is small enough to broadcast.
+    before = materialize(firsts.select(
         "_first", F.col("_range").alias("_own"),
         F.coalesce(F.lag("_range").over(ordered),
-                   F.last("_range").over(ordered.rowsBetween(W.unboundedPreceding, W.unboundedFollowing))).alias("_before"))
+                   F.last("_range").over(ordered.rowsBetween(W.unboundedPreceding, W.unboundedFollowing))).alias("_before")),
+        "id-ranges")
     own = F.struct(F.col("_range").alias("range"), F.lit(0).alias("guest"))
     guest = F.struct(F.col("_before").alias("range"), F.lit(1).alias("guest"))
     placed = (rows.withColumn("_range", span)
