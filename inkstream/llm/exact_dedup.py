@@ -80,8 +80,9 @@ def copy_groups(docs: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), sha)
     possible = marked.where("possible")
-    groups = possible.groupBy("digest").agg(F.max(F.struct("doc_id", "place")).alias("keep"),
-                                            F.count(F.lit(1)).alias("group_size"))
+    # Written, so that the join below is free to split a text that very many rows share.
+    groups = materialize(possible.groupBy("digest").agg(F.max(F.struct("doc_id", "place")).alias("keep"),
+                                                        F.count(F.lit(1)).alias("group_size")), "copy-groups")
     grouped = possible.join(groups, "digest").select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("place") == F.col("keep.place")).alias("kept"), sha)
