@@ -20,7 +20,6 @@ table gives an empty result.
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import lru_cache
 from typing import NamedTuple
 
 import pandas as pd
@@ -82,7 +81,6 @@ class Scan(NamedTuple):
     spans: dict[int, list[tuple[int, int]]]
 
 
-@lru_cache(maxsize=1)
 def automaton(templates: tuple[tuple[bytes, ...], ...]) -> tuple[list[State], list[int]]:
     """The generalised suffix automaton of the templates, and each state's link to its longest shorter run."""
     states, links = [State(0, {}, {})], [-1]
@@ -134,9 +132,9 @@ def _chain(matches: list[tuple[int, int, int]]) -> tuple[int, list[tuple[int, in
     return max(best, key=lambda b: b[0], default=(0, []))
 
 
-def scan(text: str, templates: tuple[tuple[bytes, ...], ...], phrases: tuple[tuple[tuple[bytes, ...], str], ...]) -> Scan:
-    """Reads one text; ``phrases`` must be templates as well."""
-    states, links = automaton(templates)
+def scan(text: str, templates: tuple[tuple[bytes, ...], ...], phrases: tuple[tuple[tuple[bytes, ...], str], ...],
+         states: list[State], links: list[int]) -> Scan:
+    """Reads one text with the templates' automaton; ``phrases`` must be templates as well."""
     words = plain_words(text)
     matches: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
     found: list[tuple[int, str]] = []
@@ -174,13 +172,14 @@ def licences(text: Column, templates: tuple[tuple[str, str], ...] = TEMPLATES,
     """A struct for each text: n_words, phrase places, all labels, score and the covered spans in words."""
     known = tuple((tuple(plain_words(p)), label) for p, label in phrases)
     words = tuple(tuple(plain_words(t)) for _, t in templates) + tuple(p for p, _ in known)
+    states, links = automaton(words)
 
     @text_function("n_words long, n_base long, first_word long, last_word long, base_labels array<string>, "
                   "labels array<string>, score double, spans array<struct<label: string, start: long, end: long>>")
     def column(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            seen = scan(text, words, known)
+            seen = scan(text, words, known, states, links)
             places, base = [p for p, _ in seen.phrases], {label for _, label in seen.phrases}
             covered = {n: c for n, c in seen.coverage.items() if n < len(templates)}
             given = {n for n, c in covered.items() if c >= COVERED}

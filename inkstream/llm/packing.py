@@ -26,7 +26,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,6 @@ LEAST_GAIN = 0.02
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=1)
 def byte_tokenizer(ranks_file: str) -> tiktoken.Encoding:
     """The byte-level tokenizer of a rank file (lines of a base64 token and its id)."""
     with open(ranks_file, "rb") as lines:
@@ -117,9 +116,9 @@ def _pack_batches(batches: Iterator[pa.Array], capacity: int) -> Iterator[pa.Rec
         yield _packed(pa.concat_arrays(held), capacity)
 
 
-def _tokenized(batch: pa.RecordBatch, ranks_file: str, capacity: int) -> pa.Array:
+def _tokenized(batch: pa.RecordBatch, tokenizer: tiktoken.Encoding, capacity: int) -> pa.Array:
     """The pieces of a batch of documents, each as a list of one."""
-    encode = byte_tokenizer(ranks_file).encode_to_numpy
+    encode = tokenizer.encode_to_numpy
     rows, pieces = [], []
     for row, text in enumerate(batch.column("text")):
         ids = np.append(encode(text.as_py(), disallowed_special=()), END_TOKEN).astype("<u4")
@@ -141,8 +140,12 @@ def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPA
     docs = docs.select("doc_id", whole_text().alias("text"))
     schema = (f"length long, pieces array<struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, "
               "piece: int, start: long, length: long, ids_crc32: long, offset: long>>")
-    packed = materialize(docs.mapInArrow(
-        lambda it: _pack_batches((_tokenized(b, ranks_file, capacity) for b in it), capacity), schema), "packed")
+
+    def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = byte_tokenizer(ranks_file)
+        return _pack_batches((_tokenized(b, tokenizer, capacity) for b in batches), capacity)
+
+    packed = materialize(docs.mapInArrow(pack_task, schema), "packed")
     full = F.col("length") >= capacity - SLACK
     done = [packed.where(full)]
     left = packed.where(~full)

@@ -36,7 +36,7 @@ BLOCK_SIZE = 65536
 PERIOD = 400
 SMOOTHING = 0.8
 MAX_EPOCHS = 4
-ROWS_PER_BUCKET = 20_000
+ROWS_PER_BUCKET = 2_000
 
 # Earliest deadline first over one period. ``units`` holds each source's blocks
 # in a period of ``period`` slots; the state holds the blocks placed so far and
