@@ -89,3 +89,29 @@ def dominant_emotion(emotion_rows: DataFrame) -> DataFrame:
     """(article_id, dominant_emotion) from ``emotions`` output."""
     return emotion_rows.where("is_dominant").select(
         "article_id", F.col("emotion").alias("dominant_emotion"))
+
+
+def emotion_probabilities(scored: DataFrame, model: DataFrame) -> DataFrame:
+    """Probability of each emotion per article, from a linear model of word weights.
+
+    ``model`` has a row per token and a column per emotion, in thousandths; the
+    row ``<bias>`` holds the constants. An article's weights are the means over
+    its known tokens, repeats included. Probabilities are taken relative to the
+    largest weight, so they stay finite however large the weights are.
+    """
+    emotions = sorted(c for c in model.columns if c != "token")
+    model = model.distinct()
+    bias = model.where("token = '<bias>'").first()
+    toks = article_tokens(scored, outer=True).withColumnRenamed("token", "_token")
+    known = toks.join(broadcast_if_small(model), F.col("_token") == F.col("token"), "left")
+    means = known.groupBy("article_id").agg(*[F.avg(e).alias(e) for e in emotions])
+    z = means.select("article_id", F.array(*[
+        F.struct(((F.lit(float(bias[e] or 0) if bias else 0.0) + F.coalesce(e, F.lit(0.0))) / 1000).alias("z"),
+                 F.lit(e).alias("emotion")) for e in emotions]).alias("all"))
+    z = z.withColumn("most", F.array_max(F.transform("all", lambda x: x["z"])))
+    z = z.withColumn("total", F.aggregate("all", F.lit(0.0), lambda a, x: a + F.exp(x["z"] - F.col("most"))))
+    # Emotions stand in alphabetical order, so the first with the largest weight is the dominant one.
+    first = F.filter("all", lambda x: x["z"] == F.col("most"))[0]["emotion"]
+    return (z.select("article_id", "most", "total", first.alias("first"), F.explode("all").alias("one"))
+            .select("article_id", "one.emotion", (F.exp(F.col("one.z") - F.col("most")) / F.col("total")).alias("probability"),
+                    (F.col("one.emotion") == F.col("first")).alias("is_dominant")))

@@ -141,6 +141,30 @@ def source_comparison(spark: SparkSession, root: str) -> DataFrame:
     return compare_sources(scores, read(spark, root, "silver_sections"))
 
 
+def section_trend(scores: DataFrame, sections: DataFrame) -> DataFrame:
+    """Weekly mean score per section name over all sources, with the change from the week before it."""
+    names = broadcast_if_small(sections.select("section_id", norm("section_name").alias("section"))
+                               .where(F.col("section").isNotNull()))
+    weekly = (scores.where(F.col("publication_date").isNotNull()).join(names, "section_id")
+              .groupBy("section", week_start(utc_date("publication_date")).alias("week"))
+              .agg(F.count(F.lit(1)).alias("articles"), F.count_distinct("source_system").alias("sources"),
+                   F.avg("score").alias("mean_score")))
+    earlier = F.lag("mean_score").over(Window.partitionBy("section").orderBy("week"))
+    return weekly.withColumn("change", F.col("mean_score") - earlier)
+
+
+def section_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly sentiment per section name across all publishers, to follow topics rather than sources."""
+    scores = scoring.sentiment(_scored(spark, root), _lexicon(spark, root), carry=("publication_date", "section_id"))
+    return section_trend(scores, read(spark, root, "silver_sections"))
+
+
+def emotion_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each emotion's probability per article, from an already trained model's word weights."""
+    return _gold(scoring.emotion_probabilities(_scored(spark, root), read(spark, root, "emotion_model")), spark,
+                 "emotion_model_scores")
+
+
 def insight_rows(scored: DataFrame, sentiment: DataFrame, emotions: DataFrame) -> DataFrame:
     """One serving row per article, from its scores: headline, score, label and dominant emotion."""
     return (scored.select("article_id", "source_system", "publication_date", "headline")
@@ -292,6 +316,24 @@ def article_star(spark: SparkSession, root: str) -> DataFrame:
 
 # --- checking SQL (DuckDB, over the same tables registered as views) --------------
 
+EMOTION_MODEL_SCORES_SQL = r"""
+WITH scored AS (
+  SELECT a.article_id, CASE WHEN length(c.body_text) > 0 THEN c.body_text WHEN length(c.summary_text) > 0 THEN c.summary_text
+                            ELSE coalesce(a.headline, '') END AS text
+  FROM silver_articles a LEFT JOIN silver_content c ON c.article_id = a.article_id),
+toks AS (SELECT article_id, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS token FROM scored),
+weights AS (UNPIVOT (SELECT DISTINCT * FROM emotion_model) ON COLUMNS(* EXCLUDE token) INTO NAME emotion VALUE weight),
+means AS (SELECT t.article_id, w.emotion, avg(w.weight) AS m
+          FROM toks t JOIN weights w ON w.token = t.token GROUP BY ALL),
+names AS (SELECT DISTINCT emotion FROM weights),
+z AS (SELECT s.article_id, n.emotion, (coalesce(b.weight, 0) + coalesce(m.m, 0)) / 1000 AS z
+      FROM scored s CROSS JOIN names n LEFT JOIN weights b ON b.token = '<bias>' AND b.emotion = n.emotion
+      LEFT JOIN means m ON m.article_id = s.article_id AND m.emotion = n.emotion)
+SELECT article_id, emotion, exp(z - most) / sum(exp(z - most)) OVER (PARTITION BY article_id) AS probability,
+       row_number() OVER (PARTITION BY article_id ORDER BY z DESC, emotion) = 1 AS is_dominant
+FROM (SELECT *, max(z) OVER (PARTITION BY article_id) AS most FROM z)
+"""
+
 _SCORING_SQL = r"""
 scored AS (
   SELECT a.article_id, a.source_system, a.publication_date, a.section_id, a.headline,
@@ -449,3 +491,12 @@ SELECT s.article_id, s.source_system, s.headline, s.publication_date, sec.sectio
 FROM scored s LEFT JOIN silver_sections sec ON sec.section_id = s.section_id
 LEFT JOIN au ON au.article_id = s.article_id LEFT JOIN tg ON tg.article_id = s.article_id
 """
+
+SECTION_SENTIMENT_TREND_SQL = "WITH " + _SCORING_SQL + """,
+weekly AS (SELECT lower(trim(x.section_name, ' ')) AS section,
+                  CAST(date_trunc('week', CAST(s.publication_date AS TIMESTAMP)) AS DATE) AS week,
+                  count(*) AS articles, count(DISTINCT s.source_system) AS sources, avg(s.score) AS mean_score
+           FROM sentiment s JOIN silver_sections x ON x.section_id = s.section_id
+           WHERE x.section_name IS NOT NULL AND s.publication_date IS NOT NULL GROUP BY ALL)
+SELECT *, mean_score - lag(mean_score) OVER (PARTITION BY section ORDER BY week) AS change FROM weekly
+"""

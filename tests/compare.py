@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["bronze_pages", "fetch_responses", "feed_sections", "emotion_lexicon", "labelled_texts",
+TABLES = ["bronze_pages", "fetch_responses", "feed_sections", "emotion_lexicon", "emotion_model", "labelled_texts",
           "silver_articles", "silver_content", "silver_sections", "silver_authors", "silver_tags",
           "silver_article_authors", "silver_article_tags", "pages"]
 

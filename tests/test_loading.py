@@ -118,3 +118,13 @@ def test_landing_again_repeats_no_failure(spark, tmp_path):
         land(fetches, str(tmp_path / "bronze"), str(tmp_path / "failures"))
         counts.append(spark.read.parquet(str(tmp_path / "failures")).count())
     assert counts[0] == counts[1] > 0
+
+
+def test_only_missing_tables_are_created(spark, tmp_path):
+    root, store = data_dir("sf0.001"), str(tmp_path / "store")
+    first = upserts.create_missing_tables(spark, root, store=store).collect()
+    assert all(r.created and r.stored_rows > 0 for r in first) and len(first) == 9
+    again = upserts.create_missing_tables(spark, root, store=store).collect()
+    assert [(r.table_name, False, r.stored_rows) for r in first] == [tuple(r) for r in again]
+    seeded = {r.table_name for r in upserts.create_missing_tables(spark, root).collect() if r.created}
+    assert seeded == {"article_media", "sources"}
