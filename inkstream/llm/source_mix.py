@@ -36,6 +36,7 @@ BLOCK_SIZE = 65536
 PERIOD = 400
 SMOOTHING = 0.8
 MAX_EPOCHS = 4
+# Rows of all sources that are numbered together; a source that holds most rows fills its buckets alone.
 ROWS_PER_BUCKET = 2_000
 
 # Earliest deadline first over one period. ``units`` holds each source's blocks
