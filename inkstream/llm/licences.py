@@ -20,6 +20,7 @@ table gives an empty result.
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import takewhile
 from typing import NamedTuple
 
 import pandas as pd
@@ -31,6 +32,8 @@ from inkstream.plans.common import read
 
 LONG = 4
 COVERED = 0.6
+# Most words between two runs of one chain.
+GAP = 50
 
 #: Phrases that are always reported, with their labels.
 PHRASES = (
@@ -125,8 +128,8 @@ def _chain(matches: list[tuple[int, int, int]]) -> tuple[int, list[tuple[int, in
     best: list[tuple[int, list[tuple[int, int]]]] = []
     for i, (end, at, length) in enumerate(matches):
         start, begin = end - length, at - length
-        earlier = max((best[j] for j in range(max(0, i - 50), i)
-                       if matches[j][0] <= start and matches[j][1] <= begin and start - matches[j][0] <= 50),
+        near = takewhile(lambda j: start - matches[j][0] <= GAP, range(i - 1, -1, -1))
+        earlier = max((best[j] for j in near if matches[j][0] <= start and matches[j][1] <= begin),
                       key=lambda b: b[0], default=(0, []))
         best.append((earlier[0] + length, [*earlier[1], (start, end)]))
     return max(best, key=lambda b: b[0], default=(0, []))
