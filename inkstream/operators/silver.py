@@ -86,7 +86,7 @@ ARTICLE_MEDIA = TableContract("article_media", _schema(
     ("media_url", S), ("mime_type", S), ("caption", S), ("credit", S), ("position", I),
     ("is_primary", B), ("width", I), ("height", I), ("relation", S), ("duration_seconds", I),
     ("thumbnail_url", S), *_META), ("media_id",),
-    ("source_system", "source_article_id", "media_url"), (), {"article_id": "articles"})
+    ("source_system", "source_article_id", "media_url"), ("ingestion_date",), {"article_id": "articles"})
 TAGS = TableContract("tags", _schema(
     ("tag_id", S), ("source_system", S), ("tag_type", S), ("tag_value", S), *_META),
     ("tag_id",), ("source_system", "tag_type", "tag_value"))

@@ -17,7 +17,7 @@ from inkstream.functions.times import month_start, utc_date
 from inkstream.operators import scoring
 from inkstream.operators.sizing import broadcast_if_small
 from inkstream.plans.common import materialize, read
-from inkstream.plans.gold import _SCORING_SQL, _gold, _lexicon, _scored
+from inkstream.plans.gold import SCORING_SQL, _gold, _lexicon, _scored
 
 DIMENSIONS = {"source": "source_system", "section": "section", "month": "month"}
 LEVELS = [names for size in range(len(DIMENSIONS), -1, -1) for names in combinations(DIMENSIONS, size)]
@@ -76,7 +76,7 @@ def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
 
 # --- checking SQL (DuckDB, over the same tables registered as views) --------------
 
-DASHBOARD_CUBE_SQL = "WITH " + _SCORING_SQL + """,
+DASHBOARD_CUBE_SQL = "WITH " + SCORING_SQL + """,
 a AS (SELECT l.article_id, l.source_system, lower(trim(x.section_name, ' ')) AS section,
              CAST(date_trunc('month', CAST(l.publication_date AS TIMESTAMP)) AS DATE) AS month,
              l.score, l.label, d.dominant_emotion

@@ -334,7 +334,7 @@ SELECT article_id, emotion, exp(z - most) / sum(exp(z - most)) OVER (PARTITION B
 FROM (SELECT *, max(z) OVER (PARTITION BY article_id) AS most FROM z)
 """
 
-_SCORING_SQL = r"""
+SCORING_SQL = r"""
 scored AS (
   SELECT a.article_id, a.source_system, a.publication_date, a.section_id, a.headline,
          CASE WHEN c.body_text IS NOT NULL AND length(c.body_text) > 0 THEN c.body_text
@@ -370,15 +370,15 @@ emotions AS (
 dominant AS (SELECT article_id, emotion AS dominant_emotion FROM emotions WHERE is_dominant)
 """
 
-SENTIMENT_SCORES_SQL = "WITH " + _SCORING_SQL + """
+SENTIMENT_SCORES_SQL = "WITH " + SCORING_SQL + """
 SELECT article_id, source_system, pos, neg, score, label FROM labelled
 """
 
-EMOTION_SCORES_SQL = "WITH " + _SCORING_SQL + """
+EMOTION_SCORES_SQL = "WITH " + SCORING_SQL + """
 SELECT article_id, emotion, CAST(hits AS BIGINT) AS hits, share, is_dominant FROM emotions
 """
 
-LEXICON_COVERAGE_SQL = "WITH " + _SCORING_SQL + """,
+LEXICON_COVERAGE_SQL = "WITH " + SCORING_SQL + """,
 words AS (SELECT DISTINCT word FROM lex),
 m AS (SELECT t.source_system, count(*) AS tokens, count(w.word) AS matched,
              count(DISTINCT w.word) AS distinct_matched
@@ -391,7 +391,7 @@ SELECT n.source_system, n.articles, CAST(coalesce(m.tokens, 0) AS BIGINT) AS tok
 FROM n LEFT JOIN m ON m.source_system = n.source_system
 """
 
-SENTIMENT_TREND_SQL = "WITH " + _SCORING_SQL + """,
+SENTIMENT_TREND_SQL = "WITH " + SCORING_SQL + """,
 d AS (SELECT source_system, CAST(timezone('UTC', publication_date) AS DATE) AS day,
              count(*) AS articles, sum(score) AS score_sum
       FROM labelled WHERE publication_date IS NOT NULL GROUP BY ALL)
@@ -402,7 +402,7 @@ FROM d
 WINDOW w AS (PARTITION BY source_system ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
 
-EMOTION_TREND_SQL = "WITH " + _SCORING_SQL + """,
+EMOTION_TREND_SQL = "WITH " + SCORING_SQL + """,
 g AS (SELECT s.source_system,
              CAST(date_trunc('week', timezone('UTC', s.publication_date)) AS DATE) AS period,
              d.dominant_emotion AS emotion, count(*) AS articles
@@ -413,7 +413,7 @@ SELECT source_system, period, emotion, articles,
 FROM g
 """
 
-SOURCE_COMPARISON_SQL = "WITH " + _SCORING_SQL + """,
+SOURCE_COMPARISON_SQL = "WITH " + SCORING_SQL + """,
 named AS (SELECT l.*, lower(trim(s.section_name, ' ')) AS section
           FROM labelled l JOIN silver_sections s ON s.section_id = l.section_id
           WHERE s.section_name IS NOT NULL),
@@ -428,13 +428,13 @@ SELECT section, source_system, articles, score_sum / articles AS mean_score,
 FROM g
 """
 
-INSIGHTS_TABLE_SQL = "WITH " + _SCORING_SQL + """
+INSIGHTS_TABLE_SQL = "WITH " + SCORING_SQL + """
 SELECT l.article_id, l.source_system, l.publication_date, l.headline, l.score, l.label,
        d.dominant_emotion
 FROM labelled l LEFT JOIN dominant d ON d.article_id = l.article_id
 """
 
-WORD_FREQUENCY_SQL = "WITH " + _SCORING_SQL + """,
+WORD_FREQUENCY_SQL = "WITH " + SCORING_SQL + """,
 tf AS (SELECT article_id, source_system, token, count(*) AS tf FROM toks
        WHERE token IS NOT NULL GROUP BY ALL),
 g AS (SELECT source_system, token, sum(tf) AS occurrences, count(*) AS articles FROM tf GROUP BY ALL),
@@ -445,7 +445,7 @@ SELECT source_system, CAST(rank AS INTEGER) AS rank, token, CAST(occurrences AS
 FROM k WHERE rank <= 100
 """
 
-KEYWORD_TFIDF_SQL = "WITH " + _SCORING_SQL + """,
+KEYWORD_TFIDF_SQL = "WITH " + SCORING_SQL + """,
 tf AS (SELECT article_id, token, count(*) AS tf FROM toks WHERE token IS NOT NULL GROUP BY ALL),
 df AS (SELECT token, count(*) AS df FROM tf GROUP BY token),
 n AS (SELECT count(*) AS n FROM scored),
@@ -456,7 +456,7 @@ k AS (SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY tfidf DESC,
 SELECT article_id, CAST(rank AS INTEGER) AS rank, token, tfidf FROM k WHERE rank <= 5
 """
 
-AUTHOR_SENTIMENT_SQL = "WITH " + _SCORING_SQL + """,
+AUTHOR_SENTIMENT_SQL = "WITH " + SCORING_SQL + """,
 l AS (SELECT DISTINCT article_id, author_id FROM silver_article_authors),
 g AS (SELECT l.author_id, count(*) AS articles, avg(s.score) AS mean_score,
              count(*) FILTER (WHERE s.label = 'positive') / count(*) AS positive_share,
@@ -467,7 +467,7 @@ SELECT g.author_id, a.first_name, a.last_name, g.articles, g.mean_score, g.posit
 FROM g LEFT JOIN silver_authors a ON a.author_id = g.author_id
 """
 
-TAG_SENTIMENT_SQL = "WITH " + _SCORING_SQL + """,
+TAG_SENTIMENT_SQL = "WITH " + SCORING_SQL + """,
 l AS (SELECT DISTINCT article_id, tag_id FROM silver_article_tags),
 r AS (SELECT DISTINCT t.source_system, t.tag_type, t.tag_value, s.article_id, s.score
       FROM l JOIN silver_tags t ON t.tag_id = l.tag_id JOIN labelled s ON s.article_id = l.article_id)
@@ -476,7 +476,7 @@ SELECT source_system, tag_type, tag_value, count(*) AS articles, avg(score) AS m
 FROM r GROUP BY ALL
 """
 
-ARTICLE_STAR_SQL = "WITH " + _SCORING_SQL + """,
+ARTICLE_STAR_SQL = "WITH " + SCORING_SQL + """,
 au AS (SELECT l.article_id, list_sort(list(DISTINCT concat_ws(' ', a.first_name, a.last_name))) AS authors
        FROM (SELECT DISTINCT article_id, author_id FROM silver_article_authors) l
        JOIN silver_authors a ON a.author_id = l.author_id
@@ -492,7 +492,7 @@ FROM scored s LEFT JOIN silver_sections sec ON sec.section_id = s.section_id
 LEFT JOIN au ON au.article_id = s.article_id LEFT JOIN tg ON tg.article_id = s.article_id
 """
 
-SECTION_SENTIMENT_TREND_SQL = "WITH " + _SCORING_SQL + """,
+SECTION_SENTIMENT_TREND_SQL = "WITH " + SCORING_SQL + """,
 weekly AS (SELECT lower(trim(x.section_name, ' ')) AS section,
                   CAST(date_trunc('week', CAST(s.publication_date AS TIMESTAMP)) AS DATE) AS week,
                   count(*) AS articles, count(DISTINCT s.source_system) AS sources, avg(s.score) AS mean_score

@@ -49,11 +49,17 @@ def ensure_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether driver and executors are one process, so that any local folder is shared."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    ``spark.checkpoint.dir`` (or the context's checkpoint folder) first; the
-    table warehouse, which clusters also place on shared storage, otherwise.
+    ``spark.checkpoint.dir``, or the context's checkpoint folder. A session on
+    one machine can do without: it then uses its table warehouse.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -62,7 +68,7 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
+    if warehouse and on_one_machine(spark):
         return warehouse.rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set: name a folder shared by all executors")

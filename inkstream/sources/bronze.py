@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inkstream.functions.times import instant
+from inkstream.sources.storage import Merge, new_staging, put_in_place, recover
 
 REQUEST_TYPE = T.ArrayType(T.StructType([
     T.StructField("key", T.StringType()), T.StructField("value", T.StringType())]))
@@ -81,6 +82,25 @@ def redact_params(bronze: DataFrame, secret_keys=SECRET_PARAMS) -> DataFrame:
     return bronze.withColumn("request", redact_request(F.col("request"), secret_keys))
 
 
+def _swap_pages(spark: SparkSession, root: str, staged: str, *_: object) -> None:
+    write_bronze_store(spark.read.schema(ENVELOPE_SCHEMA).parquet(staged), root)
+
+
+def redact_store(spark: SparkSession, root: str, secret_keys=SECRET_PARAMS) -> None:
+    """Remove secret request entries from a landed store; pages without any keep their files.
+
+    The cleaned pages are staged first, so a run that breaks off is finished by the next.
+    """
+    recover(spark, root, _swap_pages)
+    pages = read_bronze_store(spark, root)
+    leaking = (pages.where(F.size(redact_request(F.col("request"), secret_keys)) < F.size("request"))
+               .select(F.struct(*PARTITION_COLUMNS).alias("_page")).distinct())
+    staging = new_staging(root)
+    whole_pages = pages.join(leaking, F.struct(*PARTITION_COLUMNS).eqNullSafe(F.col("_page")), "left_semi")
+    redact_params(whole_pages, secret_keys).write.parquet(f"{staging}/merged")
+    put_in_place(spark, Merge(root, staging, f"{staging}/merged", None, (), 0, 0), _swap_pages)
+
+
 def secret_leaks(bronze: DataFrame, secret_name: str = "api-key") -> DataFrame:
     """One row per bronze row and request entry whose key is the secret under any spelling.
 
@@ -134,9 +154,9 @@ def write_compacted(compacted: DataFrame, root: str, target_file_rows: int = 200
     """Write compacted pages as Parquet by source and landing date, page as a column.
 
     Rows are clustered by partition folder so each task writes few, large
-    files; ``maxRecordsPerFile`` caps a file for very large days.
+    files; adaptive execution splits a very large day over several tasks.
     """
-    (compacted.repartition("source", "ingestion_date")
+    (compacted.hint("rebalance", "source", "ingestion_date")
      .sortWithinPartitions("source", "ingestion_date", "section", "page")
      .write.mode("overwrite").option("maxRecordsPerFile", target_file_rows)
      .partitionBy("source", "ingestion_date").parquet(root))

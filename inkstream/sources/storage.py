@@ -13,14 +13,15 @@ one, swaps it in with dynamic partition overwrite, and clears the note. If the
 swap breaks off, note and staged content stay, and the next upsert or
 ``recover`` finishes it before anything else, so no stored row is lost.
 
-Untouched partitions are never rewritten. The swap assumes a single writer per
-table.
+Untouched partitions are never rewritten. ``replace_table`` swaps in a whole
+table the same way. The swap assumes a single writer per table.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -140,13 +141,16 @@ def _note(spark: SparkSession, path: str, rows: list[tuple]) -> None:
      .write.mode("overwrite").parquet(f"{path.rstrip('/')}_pending"))
 
 
-def recover(spark: SparkSession, path: str) -> None:
-    """Finish a swap that an earlier run began and could not complete."""
+def recover(spark: SparkSession, path: str, swap: Callable[..., None] | None = None) -> None:
+    """Finish a swap that an earlier run began and could not complete.
+
+    ``swap`` writes the staged content where the table isn't kept as Parquet.
+    """
     note = f"{path.rstrip('/')}_pending"
     if table_exists(spark, note):
         for row in spark.read.parquet(note).collect():
             log.warning("finishing an interrupted upsert of %s", path)
-            _swap(spark, path, row.merged, row.partition, row.emptied)
+            (swap or _swap)(spark, path, row.merged, row.partition, row.emptied)
             _note(spark, path, [])
 
 
@@ -171,7 +175,7 @@ def prepare_upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, .
                     .where(F.col("_stored_mark").isNull() | (F.col("_stored_mark") <= F.col(keep_later)))
                     .select(*columns))
 
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    staging = new_staging(path)
     try:
         incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
         inc = spark.read.schema(incoming.schema).parquet(f"{staging}/incoming").select(*stored.columns)
@@ -197,13 +201,43 @@ def prepare_upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, .
         raise
 
 
-def apply_upsert(spark: SparkSession, merge: Merge) -> UpsertReport:
-    """Put a prepared upsert in place; if this breaks off, the next upsert finishes it."""
+def put_in_place(spark: SparkSession, merge: Merge, swap: Callable[..., None] | None = None) -> None:
+    """Swap staged content in; if this breaks off, ``recover`` finishes it."""
     if merge.merged:
         _note(spark, merge.path, [(merge.merged, merge.partition, list(merge.emptied))])
-        _swap(spark, merge.path, merge.merged, merge.partition, list(merge.emptied))
+        (swap or _swap)(spark, merge.path, merge.merged, merge.partition, list(merge.emptied))
         _note(spark, merge.path, [])
     remove_path(spark, merge.staging)
+
+
+def new_staging(path: str) -> str:
+    """A staging folder of its own beside the table at ``path``."""
+    return f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()) -> None:
+    """Replace the table at ``path`` by ``rows``, which may be worked out from that table.
+
+    Call ``recover`` before reading the table, so that an unfinished swap isn't overlooked.
+    """
+    spark = rows.sparkSession
+    if not table_exists(spark, path):
+        write_table(rows, path, partition_by)
+        return
+    partition = partition_by[0] if partition_by else None
+    staging = new_staging(path)
+    rows.write.parquet(f"{staging}/merged")
+    emptied: set[str] = set()
+    if partition:
+        before, after = ({r[0] for r in spark.read.schema(rows.schema).parquet(p).select(_partition(partition)).distinct()
+                          .collect()} for p in (path, f"{staging}/merged"))
+        emptied = before - after
+    put_in_place(spark, Merge(path, staging, f"{staging}/merged", partition, tuple(sorted(emptied)), 0, 0))
+
+
+def apply_upsert(spark: SparkSession, merge: Merge) -> UpsertReport:
+    """Put a prepared upsert in place; if this breaks off, the next upsert finishes it."""
+    put_in_place(spark, merge)
     after = spark.read.parquet(merge.path).count() if table_exists(spark, merge.path) else 0
     return UpsertReport(merge.incoming, merge.matched, after)
 
