@@ -7,11 +7,12 @@ placed by its deadline, ceil((i + 1) / w). In each slot the released block with
 the earliest deadline is placed. Each source then has, after any number of
 slots, less than one block more or less than its weight asks for.
 
-Weights are whole units of a period, so the order repeats after each period
-and is worked out once, over a few hundred slots; the slot of any block in a
-corpus of any size follows by arithmetic. Blocks are found without gathering a
-source in one task: documents are dealt into buckets, each bucket is summed up
-on its own, and only the buckets' totals are added up along the source.
+Releases and deadlines follow from the exact weights over the whole mix, so no
+source drifts from its share, however small it is or however long the mix. The
+order is worked out for blocks only, in one row and one step for each block.
+Where documents lie in their source is found without gathering the source in
+one task: documents are dealt into buckets, each bucket is summed up on its
+own, and only the buckets' totals are added up along the source.
 
 No document is left out. The mix ends when every source has been placed once;
 sources that are through earlier start over, up to ``max_epochs`` times, after
@@ -19,8 +20,8 @@ which their slots stay empty. Without given weights a source weighs its size
 to the power ``smoothing``, so that small sources are seen more often.
 
 Defined results: a null text counts as empty; a null source is a source of its
-own; sources without a given weight get one unit; repeated rows are placed one
-after the other. An empty table gives an empty result.
+own; sources without a given weight (or with 0) get ``LEAST_SHARE`` of the given
+ones' total; repeated rows are placed one after the other. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -33,27 +34,48 @@ from inkstream.llm.texts import whole_text
 from inkstream.plans.common import materialize, read
 
 BLOCK_SIZE = 65536
-PERIOD = 400
+LEAST_SHARE = 1 / 400
 SMOOTHING = 0.8
 MAX_EPOCHS = 4
 # Rows of all sources that are numbered together; a source that holds most rows fills its buckets alone.
 ROWS_PER_BUCKET = 2_000
 
-# Earliest deadline first over one period. ``units`` holds each source's blocks
-# in a period of ``period`` slots; the state holds the blocks placed so far and
-# the order, as (source's index, its block's number).
-_ORDER = """
+# Weights are whole numbers that add up to about this, which shifts a source by a block in some 2**32 slots.
+_WHOLE = 2**32
+# Steps whose blocks are listed together, as appending to a long list copies it.
+_STEPS = 512
+
+# Earliest deadline first. ``sources`` holds each source's units (of ``whole``),
+# its blocks and the most blocks it may get; there are ``steps`` blocks to place.
+# A step takes the released block with the earliest deadline or, if none is
+# released, goes on to the next release. The state holds the next free slot, the
+# blocks placed of each source, the slot by which the last source was placed
+# once, and the order.
+_STEP = """
+transform(
+  array(array_min(transform(sources, (x, s) -> CASE WHEN state.done[s] < x.most THEN named_struct(
+    'slot', greatest(state.done[s] * whole div x.units, state.free),
+    'deadline', ((state.done[s] + 1) * whole + x.units - 1) div x.units,
+    's', s, 'block', state.done[s]) END))),
+  next -> named_struct(
+    'free', next.slot + 1,
+    'done', transform(state.done, (d, s) -> d + IF(s = next.s, 1L, 0L)),
+    'last', IF(next.block = sources[next.s].blocks - 1, next.slot, state.last),
+    'placed', concat(state.placed, array(named_struct('s', next.s, 'block', next.block, 'slot', next.slot)))))[0]
+"""
+_NONE = "array_repeat(named_struct('s', 0, 'block', 0L, 'slot', 0L), 0)"
+_ORDER = f"""
 aggregate(
-  sequence(0, period - 1),
-  named_struct('done', transform(units, u -> 0L), 'placed', array_repeat(named_struct('s', 0, 'turn', 0L), 0)),
-  (state, slot) -> transform(
-    array(array_min(transform(units, (u, s) -> CASE
-      WHEN state.done[s] < u AND state.done[s] * period div u <= slot
-      THEN named_struct('deadline', ((state.done[s] + 1) * period + u - 1) div u, 's', s) END))),
-    next -> named_struct(
-      'done', transform(state.done, (d, s) -> d + IF(s = next.s, 1L, 0L)),
-      'placed', concat(state.placed, array(named_struct('s', next.s, 'turn', state.done[next.s])))))[0],
-  state -> state.placed)
+  sequence(0L, steps - 1, {_STEPS}L),
+  named_struct('free', 0L, 'done', transform(sources, x -> 0L), 'last', 0L, 'parts', array_repeat({_NONE}, 0)),
+  (whole_state, begin) -> transform(
+    array(aggregate(
+      sequence(begin, least(begin + {_STEPS}, steps) - 1),
+      named_struct('free', whole_state.free, 'done', whole_state.done, 'last', whole_state.last, 'placed', {_NONE}),
+      (state, step) -> {_STEP})),
+    part -> named_struct('free', part.free, 'done', part.done, 'last', part.last,
+                         'parts', concat(whole_state.parts, array(part.placed))))[0],
+  end -> named_struct('last', end.last, 'placed', flatten(end.parts)))
 """
 
 
@@ -69,35 +91,37 @@ def _weights(weights: dict[str | None, float] | None, smoothing: float, max_epoc
 
 
 def mixing_plan(sizes: DataFrame, weights: dict[str | None, float] | None = None, block_size: int = BLOCK_SIZE,
-                period: int = PERIOD, smoothing: float = SMOOTHING, max_epochs: int = MAX_EPOCHS) -> DataFrame:
+                smoothing: float = SMOOTHING, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Where each source's blocks go, from rows (source, size).
 
-    A row per slot of the period: source, turn (the block's number among the
-    source's blocks in a period), slot, units, period, blocks (of the whole
-    source) and last_slot (of the mix).
+    A row per placed block: source, blocks (of the whole source), share (of the
+    mix), block (its number, counted on when the source starts over) and slot.
     """
     everything = W.partitionBy(F.lit(1))
+    total = F.greatest(F.sum("weight").over(everything), F.lit(1e-300))
     shares = (sizes.withColumn("size", F.greatest("size", F.lit(1)))
               .withColumn("most", F.max("size").over(everything))
               .withColumn("weight", _weights(weights, smoothing, max_epochs))
-              .withColumn("weight", F.col("weight") / F.greatest(F.sum("weight").over(everything), F.lit(1e-300))))
-    listed = shares.groupBy().agg(F.sort_array(F.collect_list(F.struct(
-        "source", F.greatest(F.round(F.col("weight") * period).cast("long"), F.lit(1)).alias("units"),
-        F.ceil(F.col("size") / block_size).alias("blocks")))).alias("sources"))
-    order = (listed.where(F.size("sources") > 0)
-             .withColumn("units", F.col("sources.units"))
-             .withColumn("period", F.expr("aggregate(units, 0L, (a, u) -> a + u)"))
-             .withColumn("order", F.expr(_ORDER))
-             .select("sources", "period", F.posexplode("order").alias("slot", "placed")))
-    plan = order.select(F.expr("sources[placed.s]").alias("source"), "placed.turn", "slot", "period").select(
-        "source.*", "turn", "slot", "period")
-    last = F.when(F.col("turn") == F.pmod(F.col("blocks") - 1, "units"),
-                  F.expr("(blocks - 1) div units * period + slot"))
-    return plan.withColumn("last_slot", F.max(last).over(everything))
+              .withColumn("weight", F.when(F.col("weight") > 0, F.col("weight") / total).otherwise(LEAST_SHARE))
+              .withColumn("share", F.col("weight") / total)
+              .withColumn("units", F.greatest(F.round(F.col("share") * _WHOLE).cast("long"), F.lit(1)))
+              .withColumn("whole", F.sum("units").over(everything))
+              .withColumn("blocks", F.ceil(F.col("size") / block_size)))
+    # No source is placed later than its last block's deadline, so none gets more blocks than are released by then.
+    latest = F.max(F.col("blocks") * F.col("whole") / F.col("units")).over(everything)
+    most = F.least(F.col("blocks") * max_epochs, F.ceil(latest * F.col("units") / F.col("whole")) + 1)
+    listed = (shares.withColumn("most", most).groupBy("whole")
+              .agg(F.sort_array(F.collect_list(F.struct("source", "share", "units", "blocks", "most"))).alias("sources"),
+                   F.sum("most").alias("steps")))
+    return (listed.withColumn("order", F.expr(_ORDER))
+            .select("sources", "order.last", F.explode("order.placed").alias("placed"))
+            .where("placed.slot <= last")
+            .select(F.expr("sources[placed.s]").alias("of"), "placed.block", "placed.slot")
+            .select("of.source", "of.blocks", "of.share", "block", "slot"))
 
 
 def mix(rows: DataFrame, weights: dict[str | None, float] | None = None, block_size: int = BLOCK_SIZE,
-        period: int = PERIOD, smoothing: float = SMOOTHING, max_epochs: int = MAX_EPOCHS,
+        smoothing: float = SMOOTHING, max_epochs: int = MAX_EPOCHS,
         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Places rows (doc_id, source, size, and any others) in the mix.
 
@@ -113,25 +137,21 @@ def mix(rows: DataFrame, weights: dict[str | None, float] | None = None, block_s
     before = totals.select(F.col("source").alias("_source"), F.col("bucket").alias("_bucket"),
                            F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("_before"))
     plan = materialize(mixing_plan(totals.groupBy("source").agg(F.sum("total").alias("size")), weights,
-                                   block_size, period, smoothing, max_epochs), "mixing-plan")
-    sources = plan.select(F.col("source").alias("_source"), "units", "period", "blocks", "last_slot").distinct()
-    turns = plan.select(F.col("source").alias("_source"), F.col("turn").alias("_turn"), F.col("slot").alias("_slot"))
+                                   block_size, smoothing, max_epochs), "mixing-plan")
+    sources = (plan.groupBy(F.col("source").alias("_source"), F.col("blocks").alias("_blocks"))
+               .agg(F.expr("max(block) div first(blocks) + 1").alias("_epochs")))
+    slots = plan.select(F.col("source").alias("_source"), F.col("block").alias("_place"), "slot")
 
     inside = (W.partitionBy("source", "bucket").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id", "size")
               .rowsBetween(W.unboundedPreceding, -1))
     placed = (rows.select("*", bucket).withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
               .join(before, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
               .withColumn("start", F.col("start") + F.col("_before")).drop("_source", "_bucket", "_before", "bucket"))
-    # The plan has a row per slot of one period, which bounds both broadcasts.
-    epochs = F.expr(f"least({max_epochs}, (last_slot div period + 1) * units div blocks + 1)")
-    block = F.expr(f"epoch * blocks + least(start div {block_size}, blocks - 1)")
+    block = F.expr(f"epoch * _blocks + least(start div {block_size}, _blocks - 1)")
     return (placed.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), epochs - 1)))
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_epochs") - 1)))
             .withColumn("_block", block)
-            .join(F.broadcast(turns), F.col("source").eqNullSafe(F.col("_source"))
-                  & (F.col("_block") % F.col("units") == F.col("_turn")))
-            .withColumn("slot", F.expr("_block div units * period + _slot"))
-            .where("slot <= last_slot")
+            .join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_place")))
             .select(*rows.columns, "epoch", "slot", "start"))
 
 

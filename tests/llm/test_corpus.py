@@ -51,25 +51,31 @@ def test_cut_and_best_fit():
     assert sorted(map(sorted, best_fit(np.array([6, 5, 4, 5]), 10))) == [[0, 2], [1, 3]]
 
 
-@pytest.mark.parametrize("weights", [None, {"a": 5, "b": 2, None: 1}])
+@pytest.mark.parametrize("weights", [None, {"a": 5, "b": 2, None: 1}, {"a": 6000, "b": 3000, "c": 2, None: 998}])
 def test_every_prefix_is_within_a_block_of_its_weight(spark, weights):
-    sizes = spark.createDataFrame([("a", 90_000), ("b", 5_000), ("c", 700), (None, 30_000)], "source string, size long")
-    plan = mixing_plan(sizes, weights, block_size=100, period=50).collect()
-    period = plan[0].period
-    order = sorted((r.slot, r.source, r.units) for r in plan)
-    assert [slot for slot, *_ in order] == list(range(period))
-    for source, units in {(s, u) for _, s, u in order}:
-        placed = 0
-        for slot, other, _ in order:
-            placed += other == source
-            assert abs(placed - (slot + 1) * units / period) < 1
+    sizes = {"a": 900_000, "b": 50_000, "c": 700, None: 300_000}
+    plan = mixing_plan(spark.createDataFrame(list(sizes.items()), "source string, size long"), weights, block_size=100).collect()
+    if weights is None:
+        asked = {s: min(n**0.8, 4 * n * 900_000**-0.2) for s, n in sizes.items()}
+    else:
+        asked = {s: weights.get(s, sum(weights.values()) / 400) for s in sizes}
+    length = max(r.slot for r in plan) + 1
+    assert len({r.slot for r in plan}) == len(plan) and length > 9000
+    for source, size in sizes.items():
+        share, blocks = asked[source] / sum(asked.values()), -(-size // 100)
+        slots = sorted(r.slot for r in plan if r.source == source)
+        assert [r.block for r in sorted(plan, key=lambda r: r.slot) if r.source == source] == list(range(len(slots)))
+        assert blocks <= len(slots) <= 4 * blocks
+        through = length if len(slots) < 4 * blocks else slots[-1] + 1
+        placed = np.cumsum(np.isin(np.arange(through), slots))
+        assert np.abs(placed - share * np.arange(1, through + 1)).max() < 1 + 1e-5
 
 
 def test_mix_places_every_row_and_repeats_small_sources(spark):
     rows = [(i, "abcd" * (i % 9), "big" if i % 3 else None) for i in range(900)] + [(2000 + i, "abcd" * 5, "small") for i in range(40)]
     docs = spark.createDataFrame([*rows, rows[0], (None, None, "big")], DOCS)
     sized = docs.withColumn("size", F.length(F.coalesce("text", F.lit(""))).cast("long"))
-    placed = mix(sized, block_size=100, period=50, rows_per_bucket=50)
+    placed = mix(sized, block_size=100, rows_per_bucket=50)
     first = placed.where("epoch = 0")
     assert first.count() == docs.count()
     starts = sorted((r.start, r["size"]) for r in first.where("source = 'big'").collect())
