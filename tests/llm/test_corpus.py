@@ -109,6 +109,18 @@ def test_toxic_texts_are_found_and_clean_ones_stay(spark):
     assert drop_toxic(docs.limit(0), model).count() == 0
 
 
+def test_rare_toxic_words_count_and_copies_do_not(spark):
+    # "blarg" and "zonk0" to "zonk39" stand for insults; texts and labels are made up. Each rare one is in 1% of toxic texts.
+    rows = [(i, f"plain words number {i} " + ("" if i % 4 else f"zonk{i // 4 % 40}" if i % 20 == 0 else "blarg"), "s")
+            for i in range(16_000)]
+    copies = [(20_000 + i, "a harmless recipe labelled by mistake", "s") for i in range(60)]
+    docs = spark.createDataFrame(rows + copies, DOCS)
+    labels = docs.select("doc_id", F.expr("int(doc_id % 4 = 0 OR doc_id >= 20000)").alias("toxic"))
+    model = fit_severity(docs, labels)
+    kept = {r.doc_id for r in drop_toxic(docs, model).collect()}
+    assert kept == {i for i in range(16_000) if i % 4} | {i for i, *_ in copies}
+
+
 def test_toxicity_spares_texts_labelled_clean(spark):
     folder = data_dir("sf0.01")
     found = toxic_severity(spark, folder).withColumnRenamed("toxic", "found").join(
