@@ -5,14 +5,17 @@ anchor if the smallest hash among its words is at one of its ends. Whether it
 is chosen depends on nothing outside it, so a passage has the same anchors in
 whatever text it stands, and their positions can be matched between texts.
 
-A text's fingerprint keeps the ``SKETCH`` smallest distinct anchor hashes; the
-likeness of two fingerprints estimates the share of anchors their texts have in
-common, from any length of text, within a few hundredths.
+A text's fingerprint keeps all anchors and their positions: it has a field for
+each word, which is empty where no anchor begins. Texts are matched by runs of
+anchors: two texts share a run if the same anchors stand at the same distances,
+over ``RUN`` words, anywhere in both. Their likeness is the share of different
+runs that they have in common, so any shared passage of ``RUN + 2`` words leaves
+a trace, however long the texts are.
 
 Defined results: a null text counts as empty and has an empty fingerprint; two
 empty fingerprints are alike (1), an empty and another one are not (0); a text
-of fewer than three words has itself as its only anchor. Equal texts have equal
-fingerprints. Of rows that share a doc_id, any may come first.
+of fewer than ``RUN + 2`` words has itself as its only anchor. Equal texts have
+equal fingerprints. Of rows that share a doc_id, any may come first.
 """
 
 from __future__ import annotations
@@ -24,14 +27,14 @@ from pyspark.sql import functions as F
 from inkstream.llm.texts import whole_text
 from inkstream.plans.common import materialize, read
 
-SKETCH = 64
+# Words at which the k-mers of a run begin; the last k-mer reaches two words further.
+RUN = 4
 IDS_PER_RANGE = 2048
 
 
 def with_anchors(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Adds ``name``: the hashes of the text's anchors, in order, null where a k-mer isn't one."""
     hashes = f"_{name}"
-    one, two = F.get(F.col(hashes), F.lit(1)), F.get(F.col(hashes), F.lit(2))
 
     def anchor(first: Column, i: Column) -> Column:
         middle, last = F.get(F.col(hashes), i + 1), F.get(F.col(hashes), i + 2)
@@ -39,26 +42,33 @@ def with_anchors(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     words = F.filter(F.split(F.col(text), r"\s+"), lambda w: w != "")
     return (rows.withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
-            .withColumn(name, F.when(two.isNotNull(), F.transform(F.col(hashes), anchor))
-                        .when(F.size(hashes) > 0, F.array(F.xxhash64(F.get(F.col(hashes), F.lit(0)), one)))
+            .withColumn(name, F.when(F.size(hashes) >= RUN + 2, F.transform(F.col(hashes), anchor))
+                        .when(F.size(hashes) > 0, F.array(F.xxhash64(hashes)))
                         .otherwise(F.array().cast("array<bigint>")))
             .drop(hashes))
 
 
-def fingerprint(anchors: Column, sketch: int = SKETCH) -> Column:
-    """The smallest distinct anchor hashes, sorted."""
-    return F.slice(F.sort_array(F.array_distinct(F.array_compact(anchors))), 1, sketch)
+def runs(anchors: str) -> Column:
+    """The different runs of a text: hashes of the anchors in ``RUN`` places, and of the gaps between them."""
+    def run(first: Column, i: Column) -> Column:
+        others = [F.get(F.col(anchors), i + k) for k in range(1, RUN)]
+        return F.when(i + RUN + 2 <= F.size(anchors),
+                      F.xxhash64(*[F.coalesce(a, F.lit(0)) for a in (first, *others)]))
 
+    return F.array_distinct(F.array_compact(
+        F.when(F.size(anchors) > 1, F.transform(F.col(anchors), run)).otherwise(F.col(anchors))))
 
-def likeness(a: str, b: str, sketch: int = SKETCH) -> Column:
-    """The estimated share of anchors that two texts have in common, from their fingerprints."""
-    smallest = F.slice(F.sort_array(F.array_union(a, b)), 1, sketch)
-    common = F.size(F.array_intersect(F.array_intersect(smallest, F.col(a)), F.col(b)))
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(common / F.greatest(F.size(smallest), F.lit(1)))
 
+def likeness(a: str, b: str) -> Column:
+    """The share of runs that two texts have in common."""
+    common = F.size(F.array_intersect(a, b))
+    both = F.size(a) + F.size(b)
+    return F.when(both == 0, 1.0).otherwise(common / F.greatest(both - common, F.lit(1)))
 
-def _hex(hashes: Column) -> Column:
-    return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+
+def fingerprint(anchors: str) -> Column:
+    """All anchors in hexadecimal, a field for each word, parted by commas."""
+    return F.lower(F.array_join(F.transform(F.col(anchors), lambda h: F.hex(h)), ",", ""))
 
 
 def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -89,17 +99,18 @@ def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints of texts and of edited texts, whose last quarter comes from the next document."""
-    rows = with_anchors(docs.select("doc_id", whole_text().alias("text")), "text", "anchors")
-    rows = with_next(rows.select("doc_id", "text", fingerprint(F.col("anchors")).alias("print")), ["text", "print"])
+    rows = with_next(docs.select("doc_id", whole_text().alias("text")), ["text"])
     size = F.length("text")
     quarter = F.floor(size / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.substring("next_text", F.lit(1), quarter))
-    rows = with_anchors(rows.select("doc_id", size.cast("long").alias("n_chars"), "print", "next_print",
-                                    edited.alias("edited")), "edited", "anchors")
-    return (rows.withColumn("edited_print", fingerprint(F.col("anchors")))
-            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                    _hex(F.col("print")).alias("fingerprint"), _hex(F.col("edited_print")).alias("edited_fingerprint"),
-                    likeness("print", "edited_print").alias("near_edited"), likeness("print", "next_print").alias("near_next")))
+    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
+    for text in ("text", "edited", "next_text"):
+        rows = with_anchors(rows, text, f"{text}_anchors").withColumn(f"{text}_runs", runs(f"{text}_anchors"))
+    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                       fingerprint("text_anchors").alias("fingerprint"),
+                       fingerprint("edited_anchors").alias("edited_fingerprint"),
+                       likeness("text_runs", "edited_runs").alias("near_edited"),
+                       likeness("text_runs", "next_text_runs").alias("near_next"))
 
 
 def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
