@@ -12,6 +12,9 @@ over ``RUN`` words, anywhere in both. Their likeness is the share of different
 runs that they have in common, so any shared passage of ``RUN + 2`` words leaves
 a trace, however long the texts are.
 
+Words stand between white space. Of longer ones than 32 characters each
+character counts as a word, so that texts without spaces are matched as well.
+
 Defined results: a null text counts as empty and has an empty fingerprint; two
 empty fingerprints are alike (1), an empty and another one are not (0); a text
 of fewer than ``RUN + 2`` words has itself as its only anchor. Equal texts have
@@ -29,6 +32,8 @@ from inkstream.plans.common import materialize, read
 
 # Words at which the k-mers of a run begin; the last k-mer reaches two words further.
 RUN = 4
+# A word of up to 32 characters between white space, or one character of a longer one.
+WORD = r"(?<!\S)\S{1,32}+(?!\S)|\S"
 IDS_PER_RANGE = 2048
 
 
@@ -40,7 +45,7 @@ def with_anchors(rows: DataFrame, text: str, name: str) -> DataFrame:
         middle, last = F.get(F.col(hashes), i + 1), F.get(F.col(hashes), i + 2)
         return F.when((first <= middle) | (last <= middle), F.xxhash64(first, middle, last))
 
-    words = F.filter(F.split(F.col(text), r"\s+"), lambda w: w != "")
+    words = F.regexp_extract_all(F.col(text), F.lit(WORD), F.lit(0))
     return (rows.withColumn(hashes, F.transform(words, lambda w: F.xxhash64(w)))
             .withColumn(name, F.when(F.size(hashes) >= RUN + 2, F.transform(F.col(hashes), anchor))
                         .when(F.size(hashes) > 0, F.array(F.xxhash64(hashes)))
