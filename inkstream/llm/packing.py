@@ -7,17 +7,21 @@ packed by hierarchical residual packing:
 1. Every task packs the pieces it has made by best fit, longest first: a piece
    goes where it leaves the least room. Nearly full sequences are done.
 2. The underfull rest are items of the next round. They are far fewer, so they
-   meet in fewer tasks, and are packed by best fit again.
-3. Rounds go on until one task has seen the last of them, or until a round
-   no longer fills a noticeable share, when nothing is left to gain.
+   meet in fewer tasks, and are packed by best fit again. What has no room for
+   even the shortest of them is done as well.
+3. Rounds go on until one task has seen the last of them, or until none of them
+   fits another one in its task.
 
 A task packs at most ``MAX_ITEMS`` items at a time, whatever the table's size.
 Every round is written to the shared folder, so a lost executor repeats no
 earlier round.
 
+Sequences are numbered by the place that their longest piece had in the input,
+so documents that were mixed stay mixed when sequences are read by number.
+
 Defined results: a null or empty text is the end token alone; repeated rows
 are packed as often as they occur; other columns play no part; an empty table
-gives an empty result.
+gives an empty result. The string of a special token in a text is that token.
 """
 
 from __future__ import annotations
@@ -32,8 +36,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from inkstream.llm.texts import small_batches, whole_text
 from inkstream.plans.common import materialize, read
@@ -43,18 +49,31 @@ END_TOKEN = 2
 # Room up to which a sequence counts as nearly full.
 SLACK = 2
 MAX_ITEMS = 100_000
-# A round that turns fewer than this share of its items into full sequences is the last.
-LEAST_GAIN = 0.02
 
 # How the byte-level vocabulary splits text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_tokenizer(ranks_file: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a rank file (lines of a base64 token and its id)."""
-    with open(ranks_file, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+class ByteTokenizer:
+    """The byte-level tokenizer in a folder, as ``byte_bpe_50k.json`` defines it.
+
+    Texts are encoded from the rank file beside it, which gives the same ids several
+    times as fast. It gives up on very long runs of white space, which the slower
+    tokenizer takes.
+    """
+
+    def __init__(self, folder: str) -> None:
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.whole = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+        special = {token.content: number for number, token in self.whole.get_added_tokens_decoder().items()}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 def cut(count: int, capacity: int) -> list[tuple[int, int]]:
@@ -116,51 +135,59 @@ def _pack_batches(batches: Iterator[pa.Array], capacity: int) -> Iterator[pa.Rec
         yield _packed(pa.concat_arrays(held), capacity)
 
 
-def _tokenized(batch: pa.RecordBatch, tokenizer: tiktoken.Encoding, capacity: int) -> pa.Array:
-    """The pieces of a batch of documents, each as a list of one."""
-    encode = tokenizer.encode_to_numpy
+def _tokenized(batch: pa.RecordBatch, tokenizer: ByteTokenizer, capacity: int, place: int) -> pa.Array:
+    """The pieces of a batch of documents, each as a list of one; places are counted from ``place``."""
     rows, pieces = [], []
     for row, text in enumerate(batch.column("text")):
-        ids = np.append(encode(text.as_py(), disallowed_special=()), END_TOKEN).astype("<u4")
+        ids = np.append(tokenizer.encode(text.as_py()), END_TOKEN).astype("<u4")
         for piece, (start, length) in enumerate(cut(len(ids), capacity)):
             rows.append(row)
             pieces.append((piece, start, length, zlib.crc32(ids[start:start + length].tobytes())))
     numbers = np.array(pieces, np.int64).reshape(-1, 4).T
     ids = batch.column("doc_id").take(pa.array(rows, pa.int64()))
     struct = pa.StructArray.from_arrays(
-        [ids, pa.array(numbers[0].astype(np.int32)), *map(pa.array, numbers[1:]), pa.array(np.zeros(len(rows), np.int64))],
-        ["doc_id", "piece", "start", "length", "ids_crc32", "offset"])
+        [ids, pa.array(numbers[0].astype(np.int32)), *map(pa.array, numbers[1:]), pa.array(np.zeros(len(rows), np.int64)),
+         pa.array(np.arange(place, place + len(rows)))],
+        ["doc_id", "piece", "start", "length", "ids_crc32", "offset", "place"])
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1), pa.int32()), struct)
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Packs documents (doc_id, text); one row per piece with its sequence and offset there."""
     small_batches()
-    ranks_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = docs.select("doc_id", whole_text().alias("text"))
     schema = (f"length long, pieces array<struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, "
-              "piece: int, start: long, length: long, ids_crc32: long, offset: long>>")
+              "piece: int, start: long, length: long, ids_crc32: long, offset: long, place: long>>")
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_tokenizer(ranks_file)
-        return _pack_batches((_tokenized(b, tokenizer, capacity) for b in batches), capacity)
+        tokenizer = ByteTokenizer(folder)
+
+        def items() -> Iterator[pa.Array]:
+            place = TaskContext.get().partitionId() << 40
+            for batch in batches:
+                pieces = _tokenized(batch, tokenizer, capacity, place)
+                place += len(pieces)
+                yield pieces
+
+        return _pack_batches(items(), capacity)
 
     packed = materialize(docs.mapInArrow(pack_task, schema), "packed")
-    full = F.col("length") >= capacity - SLACK
-    done = [packed.where(full)]
-    left = packed.where(~full)
-    count = left.count()
-    while count:
+    done, before = [], None
+    while True:
+        shortest, items = packed.where(F.col("length") < capacity - SLACK).agg(F.min("length"), F.count(F.lit(1))).first()
+        full = F.col("length") > capacity - max(SLACK + 1, shortest or 0)
+        count = packed.where(~full).count()
+        if count <= 1 or items == before:
+            break
+        done.append(packed.where(full))
+        before = count
         tasks = -(-count // MAX_ITEMS)
-        packed = materialize(left.select("pieces").repartition(tasks).mapInArrow(
+        packed = materialize(packed.where(~full).select("pieces").repartition(tasks).mapInArrow(
             lambda it: _pack_batches((b.column("pieces") for b in it), capacity), schema), "packed")
-        left = packed.where(~full)
-        done.append(packed.where(full))
-        before, count = count, left.count()
-        if tasks == 1 or before - count < LEAST_GAIN * before:
+        if tasks == 1:
             break
-    sequences = reduce(DataFrame.unionByName, [*done, left] if count else done)
-    return (sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "pieces")
+    return (reduce(DataFrame.unionByName, [*done, packed]).select(F.col("pieces")[0]["place"].alias("sequence_id"), "pieces")
             .select("sequence_id", F.explode("pieces").alias("piece"))
             .select("piece.doc_id", "piece.piece", "piece.start", "piece.length", "piece.ids_crc32",
                     "sequence_id", "piece.offset"))

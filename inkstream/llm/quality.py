@@ -98,7 +98,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> t
     chosen = (labels.where("quality IS NOT NULL AND doc_id IS NOT NULL")
               .select("doc_id", F.col("quality").cast("double").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    sample = materialize(docs.join(F.broadcast(chosen), "doc_id").select("label", statistics(whole_text()).alias("stats")),
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("label", statistics(whole_text()).alias("stats")),
                          "quality-sample").coalesce(1).cache()
     share, rows = sample.agg(F.avg("label"), F.count("label")).first()
     if not rows or share in (0.0, 1.0):

@@ -135,7 +135,7 @@ def fit_severity(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, m
     """Learns from ``labels`` (doc_id, toxic 0 or 1) and the texts they belong to."""
     chosen = (labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    sample = materialize(docs.join(F.broadcast(chosen), "doc_id")
+    sample = materialize(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
                          .select("toxic", _distinct_words(whole_text()).alias("words")).distinct(), "labelled-words")
     toxic, clean = sample.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.coalesce(F.sum(1 - F.col("toxic")), F.lit(0))).first()
     none = SeverityModel({}, (30.0,) * GRADES)

@@ -21,11 +21,11 @@ DOCS = "doc_id long, text string, source string"
 
 
 def test_packed_pieces_are_whole_and_gapless(spark):
-    texts = {1: "Hello, wörld! It's  a\n\ntest.", 2: None, 3: "", 4: "word " * 5000, 5: "x" * 50_000, 6: "<|endoftext|> 12345",
+    texts = {1: "Hello, wörld! It's  a\n\ntest.", 2: None, 3: "", 4: "word " * 5000, 5: "x" * 50_000, 6: "a<|endoftext|> 12345",
+             7: "a" + "\n" * 2_000_000 + " b",
              **{i: f"text number {i} " * (i % 37) for i in range(10, 200)}}
     rows = pack(spark.createDataFrame([(i, t, "s") for i, t in texts.items()], DOCS)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     total = 0
     for i, text in texts.items():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
