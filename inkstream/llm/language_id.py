@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkstream.llm.texts import small_batches, text_function
+from inkstream.operators.sizing import broadcast_if_small
 from inkstream.plans.common import materialize, read
 
 ORDER = 3
@@ -169,7 +170,8 @@ def fit_languages(docs: DataFrame, max_rows: int = MAX_ROWS, max_nodes: int = MA
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
     chosen = known.select("lang", "doc_id").withColumn("rank", F.row_number().over(
         Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))).where(F.col("rank") <= max_rows).drop("rank")
-    sample = known.join(chosen.distinct(), ["lang", "doc_id"], "left_semi").select("lang", "text")
+    # So few rows are chosen that they can be sent to where the texts are.
+    sample = known.join(broadcast_if_small(chosen.distinct()), ["lang", "doc_id"], "left_semi").select("lang", "text")
     counts = materialize(sample.mapInPandas(_count, "lang string, size int, gram long, n long")
                          .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")), "byte-contexts")
     languages = counts.select("lang").distinct().count()
