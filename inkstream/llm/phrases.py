@@ -107,14 +107,22 @@ def encode(docs: DataFrame) -> DataFrame:
         _encode, "lang string, words binary, places binary")
 
 
-def _each(encoded: DataFrame, count: Callable[[str, np.ndarray, np.ndarray], tuple[list[bytes], np.ndarray]]) -> DataFrame:
-    """Totals of what ``count`` finds in each portion, given its language, words (from 1) and places."""
+# Slots that are marked, and their marks.
+Marks = tuple[np.ndarray, np.ndarray]
+
+
+def _each(encoded: DataFrame, count: Callable[..., tuple[list[bytes], np.ndarray]], *marks: Marks) -> DataFrame:
+    """Totals of what ``count`` finds in each portion, given its language, words (from 1), places and the marks of all slots."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = []
+        for slots, mark in marks:
+            tables.append(np.zeros(SLOTS, np.uint8))
+            tables[-1][slots] = mark
         for batch in batches:
             for row in range(batch.num_rows):
                 language, words, places = (c[row].as_py() for c in batch.columns)
                 words = np.array([b"", *words.split()], object) if words else np.array([b""], object)
-                phrases, n = count(language, words, np.frombuffer(places, np.int32))
+                phrases, n = count(language, words, np.frombuffer(places, np.int32), *tables)
                 yield pa.record_batch([pa.array([language] * len(phrases), pa.string()),
                                        pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
                                       ["lang", "phrase", "n"])
@@ -144,8 +152,8 @@ def _joined(slots: np.ndarray, places: np.ndarray, at: np.ndarray, length: int)
     return (code ^ code >> np.uint64(32)) % np.uint64(SLOTS)
 
 
-def marks(phrases: DataFrame) -> np.ndarray:
-    """For each slot the least ``mark`` (1 to 255) of the ``phrases`` (lang, phrase, mark) that fall on it; 0 for none."""
+def marks(phrases: DataFrame) -> Marks:
+    """The slots of ``phrases`` (lang, phrase, mark), each with the least mark (1 to 255) that falls on it."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             slots = []
@@ -155,9 +163,7 @@ def marks(phrases: DataFrame) -> np.ndarray:
             yield pa.record_batch([pa.array(np.array(slots, np.int64)), batch.column("mark").cast(pa.int32())], ["slot", "mark"])
     found = (phrases.select("lang", "phrase", F.col("mark").cast("int").alias("mark")).mapInArrow(task, "slot long, mark int")
              .groupBy("slot").agg(F.min("mark").alias("mark")).toArrow())
-    table = np.zeros(SLOTS, np.uint8)
-    table[found["slot"].to_numpy()] = found["mark"].to_numpy()
-    return table
+    return found["slot"].to_numpy().astype(np.uint32), found["mark"].to_numpy().astype(np.uint8)
 
 
 # --- counting ---------------------------------------------------------------------------------
@@ -178,25 +184,20 @@ def _whole(places: np.ndarray, length: int) -> np.ndarray:
                                  if len(inside) >= length else [np.zeros(0, bool)]))
 
 
-def _broadcast(encoded: DataFrame, value: object):
-    return encoded.sparkSession.sparkContext.broadcast(value)
-
-
-def grow(encoded: DataFrame, levels: np.ndarray, frontier: dict[str, tuple[int, int]], least: int) -> DataFrame:
+def grow(encoded: DataFrame, levels: Marks, frontier: dict[str, tuple[int, int]], least: int) -> DataFrame:
     """(lang, phrase, n) of the frequent phrases whose first word's level lies within its language's ``frontier``.
 
     ``levels`` marks frequent words. Each round counts phrases that are a word longer than the last round's.
     """
-    shared = _broadcast(encoded, levels)
     encoded = encoded.where(F.col("lang").isin(list(frontier)))
     found: list[DataFrame] = []
     for length in range(2, LONGEST + 1):
-        going_on = _broadcast(encoded, marks(found[-1].withColumn("mark", F.lit(1)))) if found else None
+        tables = [levels, marks(found[-1].withColumn("mark", F.lit(1)))] if found else [levels]
 
-        def count(language: str, words: np.ndarray, places: np.ndarray, length: int = length,
-                  going_on=going_on) -> tuple[list[bytes], np.ndarray]:
+        def count(language: str, words: np.ndarray, places: np.ndarray, levels: np.ndarray, going_on: np.ndarray | None = None,
+                  length: int = length) -> tuple[list[bytes], np.ndarray]:
             slots = _slots(language, words)
-            level = shared.value[_joined(slots, np.arange(len(words)), np.arange(len(words)), 1)]
+            level = levels[_joined(slots, np.arange(len(words)), np.arange(len(words)), 1)]
             level[0] = 0
             places = np.where(level[places] > 0, places, 0)
             at = _whole(places, length)
@@ -204,10 +205,10 @@ def grow(encoded: DataFrame, levels: np.ndarray, frontier: dict[str, tuple[int,
             first = level[places[at]]
             at = at[(first > above) & (first <= upto)]
             if going_on is not None:
-                at = at[going_on.value[_joined(slots, places, at, length - 1)] > 0]
+                at = at[going_on[_joined(slots, places, at, length - 1)] > 0]
             return _count_at(words, places, at, length)
 
-        found.append(materialize(_each(encoded, count).where(F.col("n") >= least), f"phrases-{length}"))
+        found.append(materialize(_each(encoded, count, *tables).where(F.col("n") >= least), f"phrases-{length}"))
         if found[-1].isEmpty():
             break
     return reduce(DataFrame.unionByName, found)
@@ -215,21 +216,22 @@ def grow(encoded: DataFrame, levels: np.ndarray, frontier: dict[str, tuple[int,
 
 def count_these(encoded: DataFrame, wanted: DataFrame, followed: DataFrame) -> DataFrame:
     """(lang, phrase, n) of the phrases ``wanted``, and of those that are one of ``followed`` with a word before it."""
-    tables = [_broadcast(encoded, marks(p.withColumn("mark", F.lit(1)))) for p in (wanted, followed)]
-
-    def count(language: str, words: np.ndarray, places: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    def count(language: str, words: np.ndarray, places: np.ndarray, own: np.ndarray, inner: np.ndarray) -> tuple[list[bytes], np.ndarray]:
         slots = _slots(language, words)
         phrases, counts = [], []
         for length in range(2, LONGEST + 1):
             at = _whole(places, length)
-            inner = at[tables[1].value[_joined(slots, places, at + 1, length - 1)] > 0] if length > 2 else at[:0]
-            own = at[tables[0].value[_joined(slots, places, at, length)] > 0] if length < LONGEST else at[:0]
-            found, n = _count_at(words, places, np.union1d(inner, own), length)
+            chosen = np.zeros(len(at), bool)
+            if length > 2:
+                chosen |= inner[_joined(slots, places, at + 1, length - 1)] > 0
+            if length < LONGEST:
+                chosen |= own[_joined(slots, places, at, length)] > 0
+            found, n = _count_at(words, places, at[chosen], length)
             phrases += found
             counts.append(n)
         return phrases, np.concatenate(counts)
 
-    return _each(encoded, count)
+    return _each(encoded, count, *[marks(p.withColumn("mark", F.lit(1))) for p in (wanted, followed)])
 
 
 # --- scores -----------------------------------------------------------------------------------
