@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from inkstream.functions.html import html_to_text
+from inkstream.functions.json_text import is_json_object
 from inkstream.functions.keys import surrogate_key
 from inkstream.functions.text import whole_number
 from inkstream.functions.times import instant, utc_date
@@ -293,7 +294,7 @@ def build_sources(bronze: DataFrame, run_date, adapters=ADAPTERS) -> DataFrame:
     """
     names = F.create_map(*[x for a in adapters for x in (F.lit(a.source_system), F.lit(a.display_name))])
     ts = instant("ingested_at")
-    rows = (bronze.where(F.json_object_keys("response_payload").isNotNull())
+    rows = (bronze.where(is_json_object(F.col("response_payload")))
             .select("source_system", "url", ts.alias("_ts")))
     w = Window.partitionBy("source_system").orderBy(F.col("_ts").desc_nulls_last(),
                                                     F.col("url").asc_nulls_last())

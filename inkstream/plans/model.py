@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from inkstream.functions.text import TOKEN_PATTERN, norm
 from inkstream.operators.scoring import scored_articles
-from inkstream.plans.common import log, read, work_dir
+from inkstream.plans.common import log, materialize, read, work_dir
 
 CLASSES = ("positive", "negative", "neutral")
 HOLDOUT_MODULUS = 5
+# Stronger than for scoring, as a review needs probabilities that are not too sure of themselves.
+REVIEW_REG = 0.1
 
 
 def labelled_rows(labelled: DataFrame) -> DataFrame:
@@ -107,3 +109,43 @@ def model_scores(spark: SparkSession, root: str) -> DataFrame:
     articles = scored_articles(read(spark, root, "silver_articles"), read(spark, root, "silver_content"))
     return predict(model, articles.select("article_id", "text")).select(
         "article_id", "predicted_label", "probability")
+
+
+# --- reviewing the labels ----------------------------------------------------------------
+
+FOLDS = 5
+
+
+def _judge(texts: DataFrame, train: DataFrame) -> DataFrame:
+    """(sample_id, suggested_label, probability) of ``texts`` by a model fitted on ``train`` (text, label)."""
+    known = sorted(r[0] for r in train.select("label").distinct().collect())
+    if len(known) < 2:
+        # One label or none can't train a classifier: it is all there is to suggest, with nothing to tell it from the others.
+        return texts.select("sample_id", F.lit(known[0] if known else CLASSES[-1]).alias("suggested_label"),
+                            F.lit(1 / len(CLASSES)).alias("probability"))
+    return predict(sentiment_pipeline(reg=REVIEW_REG).fit(train), texts.select("sample_id", "text")).select(
+        "sample_id", F.col("predicted_label").alias("suggested_label"), "probability")
+
+
+def review_labels(labelled: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Judges each labelled text by a model that was trained without it and without any equal text.
+
+    Texts are dealt into ``folds`` by their hash, so equal texts stay together,
+    and each fold is judged by a model fitted on the others.
+    """
+    label = norm("label")
+    rows = materialize(labelled.dropDuplicates(["sample_id"]).select(
+        "sample_id", F.when(label.isin(*CLASSES), label).alias("label"), F.pmod(F.xxhash64("text"), F.lit(folds)).alias("fold"),
+        F.concat_ws(" ", F.coalesce("headline", F.lit("")), "text").alias("text")), "labelled-texts")
+    judged = None
+    for fold in range(folds):
+        part = _judge(rows.where(F.col("fold") == fold), rows.where((F.col("fold") != fold) & F.col("label").isNotNull()).select("text", "label"))
+        judged = part if judged is None else judged.unionByName(part)
+    return rows.select("sample_id", "label").join(judged, "sample_id").select(
+        "sample_id", "label", "suggested_label", F.greatest("probability", F.lit(1 / len(CLASSES))).alias("probability"),
+        (F.col("label") == F.col("suggested_label")).alias("agrees"))
+
+
+def label_review(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-made labels next to what a model that never saw them suggests."""
+    return review_labels(read(spark, root, "labelled_texts"))

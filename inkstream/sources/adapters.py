@@ -19,6 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from inkstream.functions.json_text import is_json_object
 from inkstream.functions.text import norm
 
 S = T.StringType()
@@ -87,7 +88,7 @@ class Adapter:
         texts = self.results(F.from_json(payload, _nested(self.results_path, T.ArrayType(S))))
         single = F.filter(F.transform(texts, lambda t: F.when(
             F.json_object_keys(t).isNotNull(), F.from_json(t, self.element_schema))), lambda e: e.isNotNull())
-        return F.transform(F.coalesce(elements, single), lambda e: self.project(e, section))
+        return F.when(is_json_object(payload), F.transform(F.coalesce(elements, single), lambda e: self.project(e, section)))
 
 
 def _article(**values: Column) -> Column:
@@ -243,7 +244,7 @@ def payload_status(payload: Column, key: Column, adapters=ADAPTERS, by: str = "s
             F.size(a.results(F.from_json(payload, _nested(a.results_path, T.ArrayType(S))))) for a in adapters})
     size = F.when(size >= 0, size)
     status = (F.when(payload.isNull(), "null")
-              .when(F.json_object_keys(payload).isNull(), "unparseable")
+              .when(~is_json_object(payload), "unparseable")
               .when(size.isNull(), "no_results")
               .when(size == 0, "empty")
               .otherwise("ok"))

@@ -8,23 +8,27 @@ those now holding their keys, as a key moves when an article lands on a new
 day) and writes their merged content to a staging folder. The table isn't
 touched, so a failure here changes nothing.
 
-``apply_upsert`` notes the staged content in a small table beside the stored
+``apply_upsert`` notes the staged content in a small file beside the stored
 one, swaps it in with dynamic partition overwrite, and clears the note. If the
 swap breaks off, note and staged content stay, and the next upsert or
 ``recover`` finishes it before anything else, so no stored row is lost.
 
-Untouched partitions are never rewritten. ``replace_table`` swaps in a whole
-table the same way. The swap assumes a single writer per table.
+Untouched partitions are never rewritten, and most aren't read either: beside a
+partitioned table lies an index that marks which keys each partition may hold
+(``partitions_holding``). ``replace_table`` swaps in a whole table the same way.
+The swap assumes a single writer per table.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,14 +57,16 @@ def remove_path(spark: SparkSession, path: str) -> None:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a table, told by readable data files rather than by a marker file."""
-    if not path_exists(spark, path):
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
         return False
-    try:
-        return bool(spark.read.parquet(path).columns)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return False
-        raise
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        inside = file.toString().removeprefix(fs.makeQualified(p).toString())
+        if file.getName().endswith(".parquet") and not any(name.startswith(("_", ".")) for name in inside.split("/")):
+            return True
+    return False
 
 
 # --- plain writes ----------------------------------------------------------------
@@ -93,6 +99,67 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# --- which partitions may hold a key --------------------------------------------------
+
+# Keys are hashed to so many marks in each partition. The more keys a partition holds, the more often
+# it is read for a key that it doesn't hold; none that it holds is missed.
+KEY_MARKS = 1 << 22
+
+
+def partition_files(stored: DataFrame, partition: str) -> dict[str, str]:
+    """Each partition's value as text, with a digest of the names of its data files."""
+    files: dict[str, list[str]] = {}
+    for file in stored.inputFiles():
+        folder, name = file.rsplit("/", 2)[-2:]
+        files.setdefault(unquote(unquote(folder.removeprefix(f"{partition}="))), []).append(name)
+    return {value: hashlib.md5("/".join(sorted(names)).encode()).hexdigest() for value, names in files.items()}
+
+
+def _marked(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Adds ``bucket`` and ``bit``, the place of each row's key among the marks."""
+    mark = F.pmod(F.xxhash64(*key), F.lit(KEY_MARKS)) + 1
+    return rows.withColumn("bucket", F.bitmap_bucket_number(mark)).withColumn("bit", F.bitmap_bit_position(mark))
+
+
+def partitions_holding(keys: DataFrame, stored: DataFrame, path: str, key: list[str], partition: str) -> list[str]:
+    """The partitions of ``stored``, the table at ``path``, that may hold any of ``keys``, by their values as text.
+
+    The index lies at ``<path>_keys``, a bitmap of hashed keys for each partition.
+    An entry counts only for the data files it was made from. So partitions
+    that anyone has written since are indexed anew here, and the index can't be
+    out of date, whatever broke off before.
+    """
+    spark, index = stored.sparkSession, f"{path.rstrip('/')}_keys"
+    files = partition_files(stored, partition)
+    if not files:
+        return []
+    schema = "files string, bucket long, marks binary, part string"
+    now = spark.createDataFrame([(f"={value}", digest) for value, digest in files.items()], "part string, files string")
+    known = set()
+    if table_exists(spark, index):
+        known = {tuple(r) for r in spark.read.schema(schema).parquet(index).select("part", "files").distinct().collect()}
+    changed = sorted(value for value, digest in files.items() if (f"={value}", digest) not in known)
+    if changed:
+        place = _partition(partition)
+        # Null has a folder name of its own, which the sign before each value keeps from being read as null.
+        fresh = (_marked(stored.where(place.isin(changed)).select(*key, F.concat(F.lit("="), place).alias("part")), key)
+                 .groupBy("part", "bucket").agg(F.bitmap_construct_agg("bit").alias("marks")).join(F.broadcast(now), "part"))
+        (fresh.select("files", "bucket", "marks", "part").coalesce(1 + len(changed) // 100).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(index))
+    asked = _marked(keys.select(*key), key).select("bucket", "bit").distinct()
+    marks = spark.read.schema(schema).parquet(index).join(F.broadcast(now), ["part", "files"], "left_semi")
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = marks.join(asked, "bucket").where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1)
+    return sorted(r.part[1:] for r in held.select("part").distinct().collect())
+
+
+def rows_with_keys(keys: DataFrame, path: str, key: list[str] | tuple[str, ...], partition: str) -> DataFrame:
+    """The rows of a partitioned table whose key is among ``keys``; partitions that can't hold any aren't read."""
+    stored, key = keys.sparkSession.read.parquet(path), list(key)
+    places = partitions_holding(keys, stored, path, key, partition)
+    return stored.where(_partition(partition).isin(places)).join(keys.select(*key).distinct(), key, "left_semi")
+
+
 # --- upsert ------------------------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -136,9 +203,27 @@ def _swap(spark: SparkSession, path: str, merged: str, partition: str | None, em
         rows.drop(partition).limit(0).write.mode("overwrite").parquet(f"{path}/{partition}={value}")
 
 
-def _note(spark: SparkSession, path: str, rows: list[tuple]) -> None:
-    (spark.createDataFrame(rows, "merged string, partition string, emptied array<string>").coalesce(1)
-     .write.mode("overwrite").parquet(f"{path.rstrip('/')}_pending"))
+def _note(spark: SparkSession, path: str, swaps: list[dict[str, object]]) -> None:
+    """Write down which swaps have begun, or none; a note that breaks off counts as none."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}_pending/swaps.json")
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(json.dumps(swaps).encode()))
+    finally:
+        out.close()
+
+
+def _noted(spark: SparkSession, path: str) -> list[dict[str, object]]:
+    fs, p = _fs(spark, f"{path.rstrip('/')}_pending/swaps.json")
+    if not fs.exists(p):
+        return []
+    text = fs.open(p)
+    try:
+        return json.loads(bytes(text.readAllBytes()))
+    except ValueError:
+        return []
+    finally:
+        text.close()
 
 
 def recover(spark: SparkSession, path: str, swap: Callable[..., None] | None = None) -> None:
@@ -146,12 +231,10 @@ def recover(spark: SparkSession, path: str, swap: Callable[..., None] | None = N
 
     ``swap`` writes the staged content where the table isn't kept as Parquet.
     """
-    note = f"{path.rstrip('/')}_pending"
-    if table_exists(spark, note):
-        for row in spark.read.parquet(note).collect():
-            log.warning("finishing an interrupted upsert of %s", path)
-            (swap or _swap)(spark, path, row.merged, row.partition, row.emptied)
-            _note(spark, path, [])
+    for begun in _noted(spark, path):
+        log.warning("finishing an interrupted upsert of %s", path)
+        (swap or _swap)(spark, path, begun["merged"], begun["partition"], begun["emptied"])
+        _note(spark, path, [])
 
 
 def prepare_upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, ...],
@@ -162,26 +245,28 @@ def prepare_upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, .
         raise ValueError("upsert supports at most one partition column")
     key, partition = list(key), partition_by[0] if partition_by else None
     recover(spark, path)
-    columns = incoming.columns
+    columns, place = incoming.columns, _partition(partition) if partition else F.lit("")
+    exists = table_exists(spark, path)
     stored = spark.createDataFrame([], incoming.schema)
-    if table_exists(spark, path):
+    if exists:
         # A partition column that holds only nulls has no type of its own.
         stored = spark.read.parquet(path)
         stored = stored.select(*[F.col(c).cast(incoming.schema[c].dataType).alias(c) if c in columns else F.col(c)
                                  for c in stored.columns])
-    if keep_later:
-        marks = stored.groupBy(*key).agg(F.max(keep_later).alias("_stored_mark"))
-        incoming = (incoming.join(marks, key, "left")
-                    .where(F.col("_stored_mark").isNull() | (F.col("_stored_mark") <= F.col(keep_later)))
-                    .select(*columns))
 
     staging = new_staging(path)
     try:
         incoming.write.mode("overwrite").parquet(f"{staging}/incoming")
         inc = spark.read.schema(incoming.schema).parquet(f"{staging}/incoming").select(*stored.columns)
-        place = _partition(partition) if partition else F.lit("")
+        # No other partition can hold a row that an incoming one replaces, so no other is read.
+        holding = stored.where(place.isin(partitions_holding(inc, stored, path, key, partition))) if partition and exists else stored
+        if keep_later:
+            marks = holding.groupBy(*key).agg(F.max(keep_later).alias("_stored_mark"))
+            inc = (inc.join(marks, key, "left")
+                   .where(F.col("_stored_mark").isNull() | (F.col("_stored_mark") <= F.col(keep_later)))
+                   .select(*stored.columns))
         probe = (inc.select(*key, place.alias("_new")).dropDuplicates(key)
-                 .join(stored.select(*key, place.alias("_old")), key, "left"))
+                 .join(holding.select(*key, place.alias("_old")), key, "left"))
         found = probe.agg(
             F.count_distinct(*[F.col(k) for k in key]).alias("incoming"),
             F.count_distinct(*[F.when(F.col("_old").isNotNull(), F.col(k)) for k in key]).alias("matched"),
@@ -204,7 +289,7 @@ def prepare_upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, .
 def put_in_place(spark: SparkSession, merge: Merge, swap: Callable[..., None] | None = None) -> None:
     """Swap staged content in; if this breaks off, ``recover`` finishes it."""
     if merge.merged:
-        _note(spark, merge.path, [(merge.merged, merge.partition, list(merge.emptied))])
+        _note(spark, merge.path, [{"merged": merge.merged, "partition": merge.partition, "emptied": list(merge.emptied)}])
         (swap or _swap)(spark, merge.path, merge.merged, merge.partition, list(merge.emptied))
         _note(spark, merge.path, [])
     remove_path(spark, merge.staging)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkstream.functions.html import html_to_text_value
+from inkstream.functions.json_text import is_json
 from inkstream.functions.times import instant
 from inkstream.operators.graph import components
 from inkstream.operators.versions import explode_versions
@@ -40,6 +41,7 @@ def _page(payload: str, landed: str, folder: dt.date, source: str = "theguardian
 
 
 @pytest.mark.parametrize(("payload", "status"), [
+    ('{"response": {"results": []}} and more', "unparseable"), ("{'response': {'results': []}}", "unparseable"),
     (None, "null"), ('{"response": {"results": [{"id"', "unparseable"), ("plain text", "unparseable"),
     ('[{"id": "a"}]', "unparseable"), ('{"a": 1, "a": 2}', "no_results"),
     ('{"response": {"results": []}}', "empty"), ('{"response": {"results": ["x", {"id": "b"}]}}', "ok")])
@@ -98,14 +100,21 @@ def test_source_that_fails_in_the_merge_changes_nothing(spark, tmp_path, monkeyp
     assert [r.headline for r in read_stored(spark, store, "articles").collect()] == ["first"]
 
 
+def test_broken_json_is_no_page(spark):
+    broken = [_guardian(_article("a")) + " <!-- cut -->", _guardian(_article("b")).replace('"', "'")]
+    pages = spark.createDataFrame([_page(p, "2024-01-01T10:00:00Z", dt.date(2024, 1, 1)) for p in [*broken, "5", '"text"']], ENVELOPE_SCHEMA)
+    assert explode_versions(pages).count() == 0
+    assert [r[0] for r in pages.select(is_json(F.col("response_payload"))).collect()] == [False, False, True, True]
+
+
 def test_scheduled_day_loads_every_landed_article_and_can_run_again(spark, tmp_path):
     root, store = data_dir("sf0.01"), str(tmp_path / "lake")
-    first = daily_refresh(spark, root, store=store).collect()
+    first = [r for r in daily_refresh(spark, root, store=store).collect() if r.step != "load"]
     landed = landed_pages(spark.read.parquet(f"{root}/fetch_responses.parquet"))
     assert landed.select("ingestion_date").distinct().count() > 1
     keys = (explode_versions(landed.withColumn("ingested_at", F.col("ingested_at").cast("string")))
             .where("source_article_id IS NOT NULL").select("source_system", "source_article_id").distinct())
-    stored = read_stored(spark, f"{store}/tables", "articles")
+    stored = read_stored(spark, store, "articles")
     assert keys.count() > 0
     assert keys.join(stored, ["source_system", "source_article_id"], "left_anti").count() == 0
     assert daily_refresh(spark, root, store=store).collect() == first

@@ -131,3 +131,26 @@ def test_write_once_leaves_an_existing_table(spark, table, tmp_path):
     other = spark.createDataFrame([("q", "0", D1)], SCHEMA)
     assert not write_once(other, table) and len(_table(spark, table)) == 3
     assert write_once(other, str(tmp_path / "new")) and _table(spark, str(tmp_path / "new")) == [("q", "0", D1)]
+
+
+def test_partitions_that_cannot_hold_an_incoming_key_are_not_read(spark, tmp_path, monkeypatch):
+    path, days = str(tmp_path / "t"), [dt.date(2024, 1, d) for d in range(1, 9)]
+    rows = [(f"k{i}", "old", day) for i, day in enumerate(days)] + [("n", "old", None)]
+    write_table(spark.createDataFrame(rows, SCHEMA), path, ("d",))
+    read = []
+    holding = storage.partitions_holding
+    monkeypatch.setattr(storage, "partitions_holding", lambda *a: read.append(holding(*a)) or read[-1])
+    incoming = [("k3", "new", days[3]), ("n", "new", days[0]), ("x", "new", days[1])]
+    report = upsert(spark.createDataFrame(incoming, SCHEMA), path, ["k"], ["d"])
+    assert read == [["2024-01-04", storage.NULL_PARTITION]] and (report.matched, report.stored_after) == (2, 10)
+    expected = {k: (k, v, d) for k, v, d in rows + incoming}
+    assert _table(spark, path) == sorted(expected.values())
+
+    # Another writer's rows are found as well, and what moved is found where it is now.
+    spark.createDataFrame([("late", "old", days[7])], SCHEMA).write.mode("append").partitionBy("d").parquet(path)
+    upsert(spark.createDataFrame([("late", "new", days[7]), ("n", "again", days[5])], SCHEMA), path, ["k"], ["d"])
+    assert read[1] == ["2024-01-01", "2024-01-08"]
+    expected |= {"late": ("late", "new", days[7]), "n": ("n", "again", days[5])}
+    assert _table(spark, path) == sorted(expected.values())
+    found = storage.rows_with_keys(spark.createDataFrame([("k2",), ("none",)], "k string"), path, ["k"], "d")
+    assert [r.k for r in found.collect()] == ["k2"]
