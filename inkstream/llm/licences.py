@@ -6,7 +6,9 @@ also occurs in a template. Runs of ``LONG`` words or more, or of a whole
 template, are chained per template in the order they have there, so that a
 licence with changed words or left-out lines is still recognised. A template's
 coverage is the share of its words in the chain; a label is given at
-``COVERED``.
+``COVERED``. In a template of up to ``SHORT`` words each word decides, such as a
+version or "NonCommercial", so these must stand in the text as they are: their
+coverage is that of the longest run.
 
 Three phrases are always reported where their words stand in a row. They are
 templates too, so the automaton finds them, and an exact comparison confirms
@@ -32,6 +34,7 @@ from inkstream.plans.common import read
 
 LONG = 4
 COVERED = 0.6
+SHORT = 12
 # Most words between two runs of one chain.
 GAP = 50
 
@@ -42,28 +45,49 @@ PHRASES = (
     ("all rights reserved", "reserved"),
 )
 
-#: Opening passages and usual notices of public licences, with their labels.
+#: Names and passages of public licences, with their labels.
 TEMPLATES = (
-    ("mit", "Released under the MIT License"),
+    ("mit", "the MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
             "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
             "copies of the Software"),
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("mit", "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED "
+            "TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL "
+            "THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY"),
+    ("apache-1.1", "Apache License, Version 1.1"),
+    ("apache-1.1", "Apache Software License, Version 1.1"),
+    ("apache-2.0", "Apache License, Version 2.0"),
+    ("apache-2.0", "Apache License 2.0"),
     ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the "
                    "License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
+    ("gpl-2.0", "GNU General Public License, version 2"),
+    ("gpl-3.0", "GNU General Public License, version 3"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("agpl", "GNU Affero General Public License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
             "General Public License as published by the Free Software Foundation"),
+    ("gpl", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+            "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License "
+            "for more details"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
+    ("bsd", "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+            "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A "
+            "PARTICULAR PURPOSE ARE DISCLAIMED"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    ("mpl-2.0", "Mozilla Public License, v. 2.0"),
+    ("mpl-2.0", "Mozilla Public License, version 2.0"),
+    ("unlicense", "free and unencumbered software released into the public domain"),
+    ("cc-by-nc", "CC BY-NC"),
+    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
+    ("cc-by-sa", "CC BY-SA"),
+    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
+    ("cc-by", "Creative Commons Attribution 4.0"),
+    ("cc-by", "Creative Commons Attribution 3.0"),
+    ("cc-by", "Creative Commons Attribution License"),
 )
 
 
@@ -165,7 +189,8 @@ def scan(text: str, templates: tuple[tuple[bytes, ...], ...], phrases: tuple[tup
                       if len(p) <= length and tuple(words[i + 1 - len(p):i + 1]) == p]
     if at:
         close(len(words))
-    chains = {number: _chain(runs) for number, runs in matches.items()}
+    chains = {number: _chain(runs if len(templates[number]) > SHORT else [max(runs, key=lambda run: run[2])])
+              for number, runs in matches.items()}
     return Scan(len(words), found, {n: covered / len(templates[n]) for n, (covered, _) in chains.items()},
                 {n: spans for n, (_, spans) in chains.items()})
 
@@ -185,7 +210,7 @@ def licences(text: Column, templates: tuple[tuple[str, str], ...] = TEMPLATES,
             seen = scan(text, words, known, states, links)
             places, base = [p for p, _ in seen.phrases], {label for _, label in seen.phrases}
             covered = {n: c for n, c in seen.coverage.items() if n < len(templates)}
-            given = {n for n, c in covered.items() if c >= COVERED}
+            given = {n for n, c in covered.items() if c >= (COVERED if len(words[n]) > SHORT else 1)}
             rows.append((seen.n_words, len(places), min(places, default=None), max(places, default=None), sorted(base),
                          sorted(base | {templates[n][0] for n in given}),
                          max([*covered.values(), float(bool(base))], default=0.0),

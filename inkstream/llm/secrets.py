@@ -50,8 +50,8 @@ MORE_RULES = (
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    Rule("url_login", r"[a-z]{2,10}://[^\s/:@]{1,64}:[^\s/:@]{4,64}@"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    Rule("url_login", r"[a-z]{2,10}://[^\s/:@]*:[^\s/@]{4,}@"),
 )
 RULES = BASE_RULES + MORE_RULES
 

@@ -18,23 +18,20 @@ character counts as a word, so that texts without spaces are matched as well.
 Defined results: a null text counts as empty and has an empty fingerprint; two
 empty fingerprints are alike (1), an empty and another one are not (0); a text
 of fewer than ``RUN + 2`` words has itself as its only anchor. Equal texts have
-equal fingerprints. Of rows that share a doc_id, any may come first.
+equal fingerprints.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkstream.llm.texts import whole_text
-from inkstream.plans.common import materialize, read
 
 # Words at which the k-mers of a run begin; the last k-mer reaches two words further.
 RUN = 4
 # A word of up to 32 characters between white space, or one character of a longer one.
 WORD = r"(?<!\S)\S{1,32}+(?!\S)|\S"
-IDS_PER_RANGE = 2048
 
 
 def with_anchors(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -76,48 +73,16 @@ def fingerprint(anchors: str) -> Column:
     return F.lower(F.array_join(F.transform(F.col(anchors), lambda h: F.hex(h)), ",", ""))
 
 
-def with_next(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Adds ``next_<column>`` of the row that follows by ``doc_id``; after the last comes the first.
-
-    Ids are cut into ranges, each sorted on its own. The first row of a range is
-    also sent to the end of the range before, where the last row looks for it.
-    Only the ranges' first ids, one in some thousand, are sorted together.
-    """
-    span = F.coalesce(F.floor(F.col("doc_id") / IDS_PER_RANGE), F.lit(-(2**62)))
-    firsts = rows.select("doc_id", span.alias("_range")).groupBy("_range").agg(F.min("doc_id").alias("_first"))
-    ordered = W.orderBy("_range")
-    # Written first, so that its size is known: texts then move only once where it is small enough to broadcast.
-    before = materialize(firsts.select(
-        "_first", F.col("_range").alias("_own"),
-        F.coalesce(F.lag("_range").over(ordered),
-                   F.last("_range").over(ordered.rowsBetween(W.unboundedPreceding, W.unboundedFollowing))).alias("_before")),
-        "id-ranges")
-    own = F.struct(F.col("_range").alias("range"), F.lit(0).alias("guest"))
-    guest = F.struct(F.col("_before").alias("range"), F.lit(1).alias("guest"))
-    placed = (rows.withColumn("_range", span)
-              .join(before, (F.col("_range") == F.col("_own")) & F.col("doc_id").eqNullSafe(F.col("_first")), "left")
-              .withColumn("_place", F.explode(F.when(F.col("_own").isNull(), F.array(own)).otherwise(F.array(own, guest)))))
-    inside = W.partitionBy("_place.range").orderBy("_place.guest", "doc_id")
-    return (placed.select("*", *[F.lead(c).over(inside).alias(f"next_{c}") for c in columns])
-            .where("_place.guest = 0").drop("_range", "_own", "_first", "_before", "_place"))
-
-
-def compare_with_edits(docs: DataFrame) -> DataFrame:
-    """Fingerprints of texts and of edited texts, whose last quarter comes from the next document."""
-    rows = with_next(docs.select("doc_id", whole_text().alias("text")), ["text"])
-    size = F.length("text")
-    quarter = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.substring("next_text", F.lit(1), quarter))
-    rows = rows.select("doc_id", size.cast("long").alias("n_chars"), "text", "next_text", edited.alias("edited"))
-    for text in ("text", "edited", "next_text"):
-        rows = with_anchors(rows, text, f"{text}_anchors").withColumn(f"{text}_runs", runs(f"{text}_anchors"))
-    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                       fingerprint("text_anchors").alias("fingerprint"),
-                       fingerprint("edited_anchors").alias("edited_fingerprint"),
-                       likeness("text_runs", "edited_runs").alias("near_edited"),
-                       likeness("text_runs", "next_text_runs").alias("near_next"))
-
-
-def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of all ``documents``, with their likeness to an edited text and to the next document."""
-    return compare_with_edits(read(spark, root, "documents"))
+def compare_texts(rows: DataFrame, text: str, *others: str) -> DataFrame:
+    """Adds ``<column>_fingerprint`` for each of these text columns, and ``near_<other>``, each other's likeness to ``text``."""
+    kept = rows.columns
+    for name in (text, *others):
+        rows = with_anchors(rows, name, f"_{name}_anchors").withColumn(f"_{name}_runs", runs(f"_{name}_anchors"))
+    return rows.select(*kept, *[fingerprint(f"_{name}_anchors").alias(f"{name}_fingerprint") for name in (text, *others)],
+                       *[likeness(f"_{text}_runs", f"_{name}_runs").alias(f"near_{name}") for name in others])
+
+
+def document_fingerprints(docs: DataFrame) -> DataFrame:
+    """(doc_id, fingerprint) of each of ``docs`` (doc_id, text)."""
+    return compare_texts(docs.select("doc_id", whole_text().alias("text")), "text").select(
+        "doc_id", F.col("text_fingerprint").alias("fingerprint"))

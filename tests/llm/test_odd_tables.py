@@ -13,7 +13,7 @@ from inkstream.llm import (exact_dedup, language_id, licences, packing, phrases,
 CLASHING = ["label", "toxic", "quality", "row", "words", "rank", "slot", "start", "size", "epoch", "bucket", "block", "score", "stats",
             "piece", "place", "length", "hash", "component", "fingerprint", "found", "n", "host", "path", "rule", "verdict", "kind"]
 
-BY_DOCUMENT = [exact_dedup.exact_copies, quality.quality_scores, toxicity.toxic_severity, text_fingerprint.compare_documents,
+BY_DOCUMENT = [exact_dedup.exact_copies, quality.quality_scores, toxicity.toxic_severity,
                secrets.secret_spans, licences.licence_labels, simhash_dedup.simhash_components, language_id.document_languages]
 
 
@@ -45,6 +45,7 @@ def test_one_row_for_each_document(spark, folder, query):
 
 def test_other_results(spark, folder):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert text_fingerprint.document_fingerprints(docs).count() == docs.count()
     for query in (source_mix.mixed_sources, packing.packed_documents):
         found = query(spark, folder)
         assert found.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
