@@ -50,7 +50,7 @@ LEAST = 100
 MOST = 2000
 NO_LANGUAGE = "und"
 # Places in a portion of encoded text.
-PORTION = 1 << 19
+PORTION = 1 << 18
 # Marks that tell tasks which phrases are frequent; a byte each.
 SLOTS = 1 << 24
 # Share of all words that the first branches hold.
