@@ -1,6 +1,6 @@
 """Mixing sources to target weights with the windows of Pfair scheduling.
 
-Every source is cut into blocks of equal size (``block_size`` characters).
+Every source is cut into blocks of equal size, ``BLOCKS`` in all for a corpus.
 Time is counted in slots of one block. Block i (from 0) of a source with
 weight w may not be placed before its release, floor(i / w), and must be
 placed by its deadline, ceil((i + 1) / w). In each slot the released block with
@@ -9,7 +9,15 @@ slots, less than one block more or less than its weight asks for.
 
 Releases and deadlines follow from the exact weights over the whole mix, so no
 source drifts from its share, however small it is or however long the mix. The
-order is worked out for blocks only, in one row and one step for each block.
+order is worked out for blocks only. As their number is fixed and their size
+follows the corpus, that takes the same few seconds and bytes for any corpus.
+
+Blocks of a large corpus are large, so documents are interleaved more finely:
+``FRAME`` slots in a row make a frame, and its blocks are read side by side, each
+from its beginning to its end. At both ends of a frame every source is within a
+block of its share, and in between it moves evenly from one to the other, so it
+is within a block there, too.
+
 Where documents lie in their source is found without gathering the source in
 one task: documents are dealt into buckets, each bucket is summed up on its
 own, and only the buckets' totals are added up along the source.
@@ -33,7 +41,8 @@ from pyspark.sql import functions as F
 from inkstream.llm.texts import whole_text
 from inkstream.plans.common import materialize, read
 
-BLOCK_SIZE = 65536
+BLOCKS = 1 << 14
+FRAME = 64
 LEAST_SHARE = 1 / 400
 SMOOTHING = 0.8
 MAX_EPOCHS = 4
@@ -90,7 +99,7 @@ def _weights(weights: dict[str | None, float] | None, smoothing: float, max_epoc
     return given
 
 
-def mixing_plan(sizes: DataFrame, weights: dict[str | None, float] | None = None, block_size: int = BLOCK_SIZE,
+def mixing_plan(sizes: DataFrame, weights: dict[str | None, float] | None = None, block_size: int = 65536,
                 smoothing: float = SMOOTHING, max_epochs: int = MAX_EPOCHS) -> DataFrame:
     """Where each source's blocks go, from rows (source, size).
 
@@ -120,13 +129,15 @@ def mixing_plan(sizes: DataFrame, weights: dict[str | None, float] | None = None
             .select("of.source", "of.blocks", "of.share", "block", "slot"))
 
 
-def mix(rows: DataFrame, weights: dict[str | None, float] | None = None, block_size: int = BLOCK_SIZE,
+def mix(rows: DataFrame, weights: dict[str | None, float] | None = None, block_size: int | None = None,
         smoothing: float = SMOOTHING, max_epochs: int = MAX_EPOCHS,
         rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Places rows (doc_id, source, size, and any others) in the mix.
 
-    Returns the rows with epoch (0 for the first time), slot and start (the
-    row's place in its source); the mix is the order by slot and start.
+    Returns the rows with epoch (0 for the first time), slot, start (the row's
+    place in its source), frame and place (how far into its block the row is, 0
+    to 1); the mix is the order by frame, place and slot. ``block_size`` follows
+    from the rows' sizes unless it is given.
     """
     narrow = rows.select("doc_id", "source", "size")
     buckets = -(-narrow.count() // rows_per_bucket) or 1
@@ -136,6 +147,8 @@ def mix(rows: DataFrame, weights: dict[str | None, float] | None = None, block_s
     earlier = W.partitionBy("source").orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)
     before = totals.select(F.col("source").alias("_source"), F.col("bucket").alias("_bucket"),
                            F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("_before"))
+    if block_size is None:
+        block_size = max(1, -(-(totals.agg(F.sum("total")).first()[0] or 0) // BLOCKS))
     plan = materialize(mixing_plan(totals.groupBy("source").agg(F.sum("total").alias("size")), weights,
                                    block_size, smoothing, max_epochs), "mixing-plan")
     sources = (plan.groupBy(F.col("source").alias("_source"), F.col("blocks").alias("_blocks"))
@@ -147,24 +160,25 @@ def mix(rows: DataFrame, weights: dict[str | None, float] | None = None, block_s
     placed = (rows.select("*", bucket).withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
               .join(before, F.col("source").eqNullSafe(F.col("_source")) & (F.col("bucket") == F.col("_bucket")))
               .withColumn("start", F.col("start") + F.col("_before")).drop("_source", "_bucket", "_before", "bucket"))
-    block = F.expr(f"epoch * _blocks + least(start div {block_size}, _blocks - 1)")
+    within = F.expr(f"least(start div {block_size}, _blocks - 1)")
     return (placed.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_epochs") - 1)))
-            .withColumn("_block", block)
+            .withColumn("_block", F.col("epoch") * F.col("_blocks") + within)
             .join(slots, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("_place")))
-            .select(*rows.columns, "epoch", "slot", "start"))
+            .select(*rows.columns, "epoch", "slot", "start", F.floor(F.col("slot") / FRAME).alias("frame"),
+                    ((F.col("start") - within * block_size) / block_size).alias("place")))
 
 
 def mix_documents(docs: DataFrame, **options: object) -> DataFrame:
     """The rows of ``docs`` in the order of the mix; rows of repeated sources come again."""
     rows = docs.select("doc_id", "source", F.length(whole_text()).cast("long").alias("size"),
                        F.struct("*").alias("row"))
-    return (mix(rows, **options).repartitionByRange("slot", "start").sortWithinPartitions("slot", "start")
-            .select("row.*"))
+    order = ["frame", "place", "slot"]
+    return mix(rows, **options).repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     """The place of all ``documents`` in a mix of their sources, by characters of text."""
     docs = read(spark, root, "documents")
     rows = materialize(docs.select("doc_id", "source", F.length(whole_text()).cast("long").alias("size")), "sizes")
-    return mix(rows).select("doc_id", "source", "epoch", "slot", "start")
+    return mix(rows).select("doc_id", "source", "epoch", "slot", "start", "frame", "place")

@@ -87,6 +87,20 @@ def test_mix_places_every_row_and_repeats_small_sources(spark):
     assert mix_documents(docs.limit(0)).count() == 0
 
 
+def test_documents_follow_the_weights_closely(spark):
+    sizes = {"a": 6000, "b": 3000, "c": 90}
+    docs = spark.createDataFrame([(i, s, 10) for s, n in sizes.items() for i in range(n)], "doc_id long, source string, size long")
+    placed = mix(docs, {"a": 60.0, "b": 30.0, "c": 0.9}, block_size=400).where("epoch = 0").orderBy("frame", "place", "slot")
+    order = np.array([r.source for r in placed.select("source").collect()])
+    assert len(order) == 9090
+    for source, n in sizes.items():
+        # Within a block of 40 documents, in whatever order documents of the same place come.
+        away = np.cumsum(order == source) - n / 9090 * np.arange(1, 9091)
+        assert np.abs(away).max() < 40 + 65
+    # Neighbours come from different sources far more often than in blocks of 40.
+    assert (order[1:] != order[:-1]).mean() > 0.3
+
+
 def test_quality_on_held_out_texts(spark):
     folder = data_dir("sf0.01")
     scored = quality_scores(spark, folder)
