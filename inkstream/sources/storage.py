@@ -101,9 +101,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 # --- which partitions may hold a key --------------------------------------------------
 
-# Keys are hashed to so many marks in each partition. The more keys a partition holds, the more often
-# it is read for a key that it doesn't hold; none that it holds is missed.
-KEY_MARKS = 1 << 22
+# A partition's keys are hashed to at least this many marks for each, in bitmaps of a fixed size. So it is
+# seldom read for a key that it doesn't hold; none that it holds is missed.
+MARKS_PER_KEY = 16
+BITMAP = 1 << 15
+# Files of an index that are added before they are written anew as few.
+INDEX_FILES = 50
 
 
 def partition_files(stored: DataFrame, partition: str) -> dict[str, str]:
@@ -116,41 +119,54 @@ def partition_files(stored: DataFrame, partition: str) -> dict[str, str]:
 
 
 def _marked(rows: DataFrame, key: list[str]) -> DataFrame:
-    """Adds ``bucket`` and ``bit``, the place of each row's key among the marks."""
-    mark = F.pmod(F.xxhash64(*key), F.lit(KEY_MARKS)) + 1
+    """Adds ``bucket`` and ``bit``, the place of each row's key among ``marks`` many."""
+    mark = F.pmod(F.xxhash64(*key), F.col("marks")) + 1
     return rows.withColumn("bucket", F.bitmap_bucket_number(mark)).withColumn("bit", F.bitmap_bit_position(mark))
 
 
+def _index_partitions(rows: DataFrame, key: list[str]) -> DataFrame:
+    """(part, marks, bucket, held): bitmaps of the keys of ``rows`` (part, and the key), by partition."""
+    # In powers of two, so that partitions of like size share their number of marks and a key has few places to look at.
+    doublings = F.greatest(F.ceil(F.log2(F.count(F.lit(1)) * MARKS_PER_KEY / BITMAP)), F.lit(0))
+    sizes = rows.groupBy("part").agg((BITMAP * F.pow(F.lit(2.0), doublings)).cast("long").alias("marks"))
+    return (_marked(rows.join(F.broadcast(sizes), "part"), key)
+            .groupBy("part", "marks", "bucket").agg(F.bitmap_construct_agg("bit").alias("held")))
+
+
 def partitions_holding(keys: DataFrame, stored: DataFrame, path: str, key: list[str], partition: str) -> list[str]:
     """The partitions of ``stored``, the table at ``path``, that may hold any of ``keys``, by their values as text.
 
-    The index lies at ``<path>_keys``, a bitmap of hashed keys for each partition.
-    An entry counts only for the data files it was made from. So partitions
-    that anyone has written since are indexed anew here, and the index can't be
-    out of date, whatever broke off before.
+    The index lies at ``<path>_keys``, with bitmaps of hashed keys for each
+    partition. An entry counts only for the data files it was made from. So
+    partitions that anyone has written since are indexed anew here, and the index
+    can't be out of date, whatever broke off before.
     """
     spark, index = stored.sparkSession, f"{path.rstrip('/')}_keys"
     files = partition_files(stored, partition)
     if not files:
         return []
-    schema = "files string, bucket long, marks binary, part string"
-    now = spark.createDataFrame([(f"={value}", digest) for value, digest in files.items()], "part string, files string")
-    known = set()
+    recover(spark, index)
+    schema, known, place = "part string, files string, marks long, bucket long, held binary", {}, _partition(partition)
+    entries = spark.createDataFrame([], schema)
     if table_exists(spark, index):
-        known = {tuple(r) for r in spark.read.schema(schema).parquet(index).select("part", "files").distinct().collect()}
-    changed = sorted(value for value, digest in files.items() if (f"={value}", digest) not in known)
+        entries = spark.read.schema(schema).parquet(index)
+        known = {(r.part, r.files): r.marks for r in entries.select("part", "files", "marks").distinct().collect()}
+    now = spark.createDataFrame(list(files.items()), "part string, files string")
+    changed = sorted(value for value, digest in files.items() if (value, digest) not in known)
     if changed:
-        place = _partition(partition)
-        # Null has a folder name of its own, which the sign before each value keeps from being read as null.
-        fresh = (_marked(stored.where(place.isin(changed)).select(*key, F.concat(F.lit("="), place).alias("part")), key)
-                 .groupBy("part", "bucket").agg(F.bitmap_construct_agg("bit").alias("marks")).join(F.broadcast(now), "part"))
-        (fresh.select("files", "bucket", "marks", "part").coalesce(1 + len(changed) // 100).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(index))
-    asked = _marked(keys.select(*key), key).select("bucket", "bit").distinct()
-    marks = spark.read.schema(schema).parquet(index).join(F.broadcast(now), ["part", "files"], "left_semi")
-    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    held = marks.join(asked, "bucket").where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1)
-    return sorted(r.part[1:] for r in held.select("part").distinct().collect())
+        fresh = _index_partitions(stored.where(place.isin(changed)).select(*key, place.alias("part")), key).join(F.broadcast(now), "part")
+        fresh.select("part", "files", "marks", "bucket", "held").coalesce(1 + len(changed) // 500).write.mode("append").parquet(index)
+        entries = spark.read.schema(schema).parquet(index)
+        if len(entries.inputFiles()) > INDEX_FILES:
+            replace_table(entries.join(F.broadcast(now), ["part", "files"], "left_semi").coalesce(1 + len(files) // 500), index)
+            entries = spark.read.schema(schema).parquet(index)
+    entries = entries.join(F.broadcast(now), ["part", "files"], "left_semi")
+    sizes = {r[0] for r in entries.select("marks").distinct().collect()} if changed else set(known.values())
+    asked = _marked(keys.select(*key, F.explode(F.lit(sorted(sizes)).cast("array<bigint>")).alias("marks")), key).select(
+        "marks", "bucket", "bit").distinct()
+    byte = F.conv(F.hex(F.substring("held", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = entries.join(asked, ["marks", "bucket"]).where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1)
+    return sorted(r.part for r in found.select("part").distinct().collect())
 
 
 def rows_with_keys(keys: DataFrame, path: str, key: list[str] | tuple[str, ...], partition: str) -> DataFrame:
@@ -270,16 +286,17 @@ def prepare_upsert(incoming: DataFrame, path: str, key: list[str] | tuple[str, .
         found = probe.agg(
             F.count_distinct(*[F.col(k) for k in key]).alias("incoming"),
             F.count_distinct(*[F.when(F.col("_old").isNotNull(), F.col(k)) for k in key]).alias("matched"),
-            F.array_union(F.collect_set("_new"), F.collect_set("_old")).alias("places")).first()
+            F.collect_set("_new").alias("new"), F.collect_set("_old").alias("old")).first()
         if not found.incoming:
             return Merge(path, staging, None, partition, (), 0, 0)
-        affected = stored.where(place.isin(found.places)) if partition else stored
+        affected = stored.where(place.isin({*found.new, *found.old})) if partition else stored
         merged = affected.join(inc.select(*key), key, "left_anti").unionByName(inc)
         merged.write.mode("overwrite").parquet(f"{staging}/merged")
-        emptied: set[str] = set()
-        if partition:
+        # Only a partition that rows moved away from can be left without any.
+        emptied = set(found.old) - set(found.new) if partition else set()
+        if emptied:
             held = spark.read.schema(merged.schema).parquet(f"{staging}/merged").select(place).distinct().collect()
-            emptied = set(found.places) - {r[0] for r in held}
+            emptied -= {r[0] for r in held}
         return Merge(path, staging, f"{staging}/merged", partition, tuple(sorted(emptied)), found.incoming, found.matched)
     except BaseException:
         remove_path(spark, staging)
