@@ -15,8 +15,9 @@ follows the corpus, that takes the same few seconds and bytes for any corpus.
 Blocks of a large corpus are large, so documents are interleaved more finely:
 ``FRAME`` slots in a row make a frame, and its blocks are read side by side, each
 from its beginning to its end. At both ends of a frame every source is within a
-block of its share, and in between it moves evenly from one to the other, so it
-is within a block there, too.
+block of its share, and in between it moves evenly from one to the other. There
+it can be off by some documents more, as up to ``FRAME`` of them, one of each
+block, stand at the same place and come one after the other.
 
 Where documents lie in their source is found without gathering the source in
 one task: documents are dealt into buckets, each bucket is summed up on its
