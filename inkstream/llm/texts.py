@@ -5,19 +5,10 @@ from __future__ import annotations
 import string
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows and bytes that Spark hands to Python at once. Texts can be very long, so batches stay short.
-BATCH_ROWS = 500
-BATCH_BYTES = 8 << 20
-
-
-def small_batches() -> None:
-    """Makes the session hand rows to Python in batches that hold long texts in little memory."""
-    conf = SparkSession.active().conf
-    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+from inkstream.session import small_batches
 
 
 def text_function(returns: str) -> Callable:

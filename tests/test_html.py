@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from inkstream.functions.html import html_to_text, html_to_text_value
 
@@ -31,3 +33,16 @@ def test_column(spark):
     df = spark.createDataFrame([(i, raw) for i, (raw, _) in enumerate(CASES)], "i int, html string")
     got = {r.i: r.text for r in df.select("i", html_to_text("html").alias("text")).collect()}
     assert got == {i: text for i, (_, text) in enumerate(CASES)}
+
+
+def test_python_gets_long_texts_in_small_batches(spark):
+    for setting in ("maxRecordsPerBatch", "maxBytesPerBatch"):
+        spark.conf.unset(f"spark.sql.execution.arrow.{setting}")
+
+    @F.pandas_udf("long")
+    def batch(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    for length, most in ((10, 500), (1 << 20, 10)):
+        rows = spark.range(0, 1200 if length == 10 else 40, 1, 1).select(F.repeat(F.lit("x"), length).alias("raw"))
+        assert rows.select(html_to_text("raw"), batch("raw").alias("n")).agg(F.max("n")).first()[0] <= most
