@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from inkstream.session import small_batches
 from inkstream.sources.adapters import ADAPTERS
 
 # Ship this module's code inside the UDF, so executors need no install of the package.
@@ -66,6 +67,7 @@ def element_paths(payload: str | None, source: str | None,
 
 def element_paths_udf(payload: Column | str, source: Column | str, adapters=ADAPTERS) -> Column:
     """Column of per-element path lists for each page payload."""
+    small_batches()
     result_paths = {a.source: a.results_path for a in adapters}
 
     @F.pandas_udf(T.ArrayType(T.ArrayType(T.StringType())))

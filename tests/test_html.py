@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkstream.functions.html import html_to_text, html_to_text_value
+from inkstream.functions.json_paths import element_paths_udf
 
 CASES = [
     ("<p>Hello <b>world</b>!</p>", "Hello world !"),
@@ -45,4 +46,5 @@ def test_python_gets_long_texts_in_small_batches(spark):
 
     for length, most in ((10, 500), (1 << 20, 10)):
         rows = spark.range(0, 1200 if length == 10 else 40, 1, 1).select(F.repeat(F.lit("x"), length).alias("raw"))
-        assert rows.select(html_to_text("raw"), batch("raw").alias("n")).agg(F.max("n")).first()[0] <= most
+        for column in (html_to_text("raw"), element_paths_udf("raw", "raw")):
+            assert rows.select(column.alias("_"), batch("raw").alias("n")).agg(F.max("n")).first()[0] <= most
