@@ -32,6 +32,7 @@ from inkstream.plans.gold import INSIGHT_COLUMNS, insight_rows
 from inkstream.plans.lake import catch_up
 from inkstream.plans.landing import as_envelopes, failed_fetches, land_newer, landed_pages
 from inkstream.plans.upserts import open_store, read_stored
+from inkstream.session import at_once
 from inkstream.sources.bronze import read_bronze_store
 from inkstream.sources.storage import path_exists, rows_with_keys, table_exists, upsert, write_table
 
@@ -47,17 +48,18 @@ def article_keys(versions: DataFrame) -> DataFrame:
 
 def renew_scores(spark: SparkSession, lake: str, lexicon: DataFrame, keys: DataFrame | None = None) -> None:
     """Score the lake's articles among ``keys`` (article_id), or all of them, and put their rows in its score tables."""
-    articles, content = (
-        read_stored(spark, lake, name) if keys is None else
-        contract(name).align(rows_with_keys(keys, f"{lake}/{name}", KEY, "ingestion_date"))
-        for name in ("articles", "article_content"))
+    def held(name: str) -> DataFrame:
+        return (read_stored(spark, lake, name) if keys is None else
+                contract(name).align(rows_with_keys(keys, f"{lake}/{name}", KEY, "ingestion_date")))
+
+    articles, content = at_once(held, ("articles", "article_content"))
     scored = materialize(scoring.scored_articles(articles, content)
                          .withColumn("month", F.date_format("publication_date", "yyyy-MM")), "articles-to-score")
-    sentiment = materialize(scoring.sentiment(scored, lexicon), "sentiment")
-    emotions = materialize(scoring.emotions(scored, lexicon), "emotions")
+    sentiment, emotions = at_once(lambda score: materialize(score(scored, lexicon), score.__name__),
+                                  (scoring.sentiment, scoring.emotions))
     months = scored.select("article_id", "month")
-    for name, rows in zip(SCORE_TABLES, (sentiment, emotions, insight_rows(scored, sentiment, emotions).select(*INSIGHT_COLUMNS))):
-        upsert(rows.join(months, "article_id"), f"{lake}/{name}", KEY, ["month"])
+    tables = dict(zip(SCORE_TABLES, (sentiment, emotions, insight_rows(scored, sentiment, emotions).select(*INSIGHT_COLUMNS))))
+    at_once(lambda name: upsert(tables[name].join(months, "article_id"), f"{lake}/{name}", KEY, ["month"]), tables)
 
 
 def open_lake(spark: SparkSession, root: str, lake: str | None = None, run_date=DEFAULT_RUN_DATE) -> str:
@@ -71,8 +73,9 @@ def open_lake(spark: SparkSession, root: str, lake: str | None = None, run_date=
 
 def run_day(spark: SparkSession, root: str, fetches: DataFrame, lake: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
     """Land one day's ``fetches`` in the lake, load the pages and renew the scores of their articles; reports the days loaded."""
-    upsert(failed_fetches(fetches).dropDuplicates(["fetch_id"]), f"{lake}/fetch_failures", ["fetch_id"])
-    land_newer(fetches, f"{lake}/bronze", f"{lake}/page_marks")
+    at_once(lambda step: step(), [
+        lambda: upsert(failed_fetches(fetches).dropDuplicates(["fetch_id"]), f"{lake}/fetch_failures", ["fetch_id"]),
+        lambda: land_newer(fetches, f"{lake}/bronze", f"{lake}/page_marks")])
     # The calendar days that these fetches belong to. Pages landed on them before are known and aren't loaded again.
     days = F.col("ingestion_date").isin([r[0] for r in fetches.select(utc_date("requested_at")).distinct().collect()])
     pages = bronze(spark, root).where(days)
