@@ -69,3 +69,14 @@ def test_python_runs_only_for_html_after_deduplication(spark):
     for name in ("articles", "sections", "tags", "article_tags", "article_authors", "article_media"):
         assert "EvalPython" not in _plan(tables[name]), name
     assert "WindowGroupLimit" in _plan(tables["articles"])
+
+
+def test_new_store_is_landed_without_moving_pages_afterwards(spark, tmp_path):
+    # Made-up pages. Only a write that replaces pages leaves no marker beside them.
+    pages = spark.createDataFrame([("a", None, "s", i, "2024-01-01T00:00:00Z", "a", "u", [("k", "v")], "{}") for i in (1, 1, 2)],
+                                  store.ENVELOPE_SCHEMA)
+    root = str(tmp_path / "bronze")
+    store.write_bronze_store(pages, root)
+    assert (tmp_path / "bronze" / "_SUCCESS").exists()
+    store.write_bronze_store(pages.where("page = 2").withColumn("url", F.lit("new")), root)
+    assert sorted((r.page, r.url) for r in store.read_bronze_store(spark, root).collect()) == [(1, "u"), (1, "u"), (2, "new")]
