@@ -191,13 +191,20 @@ def insights_table(spark: SparkSession, root: str, path: str | None = None) -> D
 
 # --- words --------------------------------------------------------------------
 
+# Characters of text whose words one task counts. Counts take far more memory than the text they come from.
+TASK_CHARACTERS = 8_000_000
+
+
 def term_counts(scored: DataFrame) -> DataFrame:
     """(article_id, source_system, token, tf): occurrences of each token per article.
 
-    An article's tokens sit in one task, so the partial aggregate already
-    holds one row per article and token before the shuffle.
+    Articles are dealt out by their id to as many tasks as their text needs, so
+    a task's memory stays the same however much text there is. Counts need no
+    further shuffle, as an article's tokens sit in one task.
     """
-    return (scoring.article_tokens(scored).groupBy("article_id", "source_system", "token")
+    characters = scored.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = max(scored.sparkSession.sparkContext.defaultParallelism, 1 + characters // TASK_CHARACTERS)
+    return (scoring.article_tokens(scored.repartition(tasks, "article_id")).groupBy("article_id", "source_system", "token")
             .agg(F.count(F.lit(1)).alias("tf")))
 
 

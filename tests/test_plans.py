@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from inkstream.operators import scoring
 from inkstream.operators.silver import build_tables
 from inkstream.operators.versions import explode_versions
+from inkstream.plans import gold
 from inkstream.plans.common import bronze, read
 from inkstream.sources import bronze as store
 from tests.conftest import data_dir
@@ -80,3 +81,12 @@ def test_new_store_is_landed_without_moving_pages_afterwards(spark, tmp_path):
     assert (tmp_path / "bronze" / "_SUCCESS").exists()
     store.write_bronze_store(pages.where("page = 2").withColumn("url", F.lit("new")), root)
     assert sorted((r.page, r.url) for r in store.read_bronze_store(spark, root).collect()) == [(1, "u"), (1, "u"), (2, "new")]
+
+
+def test_more_text_is_counted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(gold, "TASK_CHARACTERS", 1000)
+    scored = spark.range(200).select(F.col("id").cast("string").alias("article_id"), F.lit("s").alias("source_system"),
+                                     F.repeat(F.lit("one two "), 25).alias("text"))
+    counts = gold.term_counts(scored)
+    assert counts.rdd.getNumPartitions() > 40
+    assert {(r.token, r.tf) for r in counts.collect()} == {("one", 25), ("two", 25)} and counts.count() == 400
