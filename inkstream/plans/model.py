@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import (HashingTF, IDF, IndexToString, RegexTokenizer, SQLTransformer, StringIndexer,
+                                VarianceThresholdSelector, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,12 +41,22 @@ def labelled_rows(labelled: DataFrame) -> DataFrame:
 
 
 def sentiment_pipeline(num_features: int = 1 << 18, reg: float = 0.01) -> Pipeline:
+    """The untrained classifier.
+
+    Features alike in all training texts, mostly hashes that no word has, would get
+    a weight of zero. They are left out before the regression, as each of its steps
+    sends a number for every feature and class to the driver. A feature that is always
+    zero stays, so that there is one even if all texts are alike.
+    """
     return Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, gaps=False,
                        toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
+        IDF(inputCol="tf", outputCol="weighted"),
+        VarianceThresholdSelector(featuresCol="weighted", outputCol="telling", varianceThreshold=0.0),
+        SQLTransformer(statement="SELECT *, 0.0D AS nothing FROM __THIS__"),
+        VectorAssembler(inputCols=["telling", "nothing"], outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label_index", family="multinomial",
                            regParam=reg, elasticNetParam=0.0, maxIter=100),
     ])

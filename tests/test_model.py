@@ -29,3 +29,14 @@ def test_scores_every_article(spark):
     n_articles = spark.read.parquet(f"{folder}/silver_articles.parquet").count()
     assert scores.count() == n_articles
     assert scores.where((F.col("probability") < 1 / 3 - 1e-9) | (F.col("probability") > 1)).count() == 0
+
+
+def test_training_weighs_only_features_that_differ(spark):
+    texts = [(i, f"{'good' if i % 2 else 'bad'} day {i % 7}", "positive" if i % 2 else "negative") for i in range(40)]
+    alike = [(i, "same words", "positive" if i % 3 else "negative") for i in range(12)]
+    for rows, most in ((texts, 3), (alike, 1)):
+        frame = spark.createDataFrame(rows, "sample_id long, text string, label string")
+        trained = model.sentiment_pipeline().fit(frame)
+        assert trained.stages[-1].coefficientMatrix.numCols <= most
+        right = model.predict(trained, frame).select("sample_id", "predicted_label").join(frame, "sample_id").where("label = predicted_label").count()
+        assert right == (40 if rows is texts else 8)
