@@ -3,12 +3,16 @@
 Articles are compared by the cosine of their TF-IDF vectors over all tokens.
 Only articles published close together can match, so time is cut into
 stretches as long as the window, and the articles of one source and stretch
-into blocks of about ``BLOCK``. Each block is compared with every block of
-another source in the same or a neighbouring stretch, as one product of two
-matrices. A busy day makes more blocks, not larger ones, and the work grows
-with the number of days, not with its square.
+into blocks of about ``BLOCK`` words. Each block meets every block of another
+source in the same or a neighbouring stretch. A very busy day makes more
+blocks, not larger ones, and the work grows with the number of days, not with
+its square.
 
-Each comparison returns an article's best matches only, so what is ranked at
+Vectors are small next to the matrices that compare them. So a block holds all
+that a task can take, as an article is sent once for each block that its own
+meets, and a meeting compares ``TILE`` by ``TILE`` articles at a time.
+
+Each meeting returns an article's best matches only, so what is ranked at
 the end is a few rows per article and block.
 """
 
@@ -25,7 +29,9 @@ from inkstream.plans.gold import SCORING_SQL, _lexicon, _scored, term_counts
 
 HOUR = 3_600_000_000  # microseconds
 WINDOW_HOURS = 72
-BLOCK = 256
+# Different words of each article, summed over a block's articles: 16 bytes each.
+BLOCK = 1_000_000
+TILE = 256
 # Tokens compared at once; bounds the matrices, however many different words texts have.
 SLICE = 4096
 
@@ -63,31 +69,56 @@ def cosines(one: pd.DataFrame, other: pd.DataFrame) -> np.ndarray:
     return np.round(total, 9)
 
 
+def tiles(side: pd.DataFrame) -> list[pd.DataFrame]:
+    """A block's articles in pieces of ``TILE`` that came out one after another, each in order of the ids."""
+    side = side.sort_values("at")
+    return [side.iloc[i:i + TILE].sort_values("article_id", ignore_index=True) for i in range(0, len(side), TILE)]
+
+
+def close(one: pd.DataFrame, other: pd.DataFrame, window_hours: int) -> bool:
+    """Whether any articles of two tiles can have come out within the window."""
+    apart = max(one["at"].min() - other["at"].max(), other["at"].min() - one["at"].max())
+    return apart <= window_hours * HOUR
+
+
+def tile_matches(one: pd.DataFrame, other: pd.DataFrame, k: int, window_hours: int) -> list[pd.DataFrame]:
+    """The ``k`` most similar articles across two tiles, for each article of either."""
+    found, similar = [], cosines(one, other)
+    for a, b, values in ((one, other, similar), (other, one, similar.T)):
+        later = b["at"].to_numpy()[None, :] - a["at"].to_numpy()[:, None]
+        values = np.where(np.abs(later) <= window_hours * HOUR, values, 0.0)
+        # Tiles are in order of their ids, so a stable sort by similarity leaves ties in that order.
+        best = np.argsort(-values, axis=1, kind="stable")[:, :k]
+        i, j = np.repeat(np.arange(len(a)), best.shape[1]), best.ravel()
+        i, j = i[values[i, j] > 0], j[values[i, j] > 0]
+        found.append(pd.DataFrame({
+            "article_id": a["article_id"].to_numpy()[i], "related_id": b["article_id"].to_numpy()[j],
+            "similarity": values[i, j], "hours_later": later[i, j] / HOUR,
+            "tone_gap": b["score"].to_numpy()[j] - a["score"].to_numpy()[i]}))
+    return found
+
+
 def best_matches(pair: pd.DataFrame, k: int, window_hours: int) -> pd.DataFrame:
     """The ``k`` most similar articles across two blocks, for each article of either."""
     first = pair["block"] == pair["one"]
-    # In order of their ids, so that a stable sort by similarity leaves ties in that order.
-    one, other = (pair[side].sort_values("article_id").reset_index(drop=True) for side in (first, ~first))
-    found = [pd.DataFrame({"article_id": [], "related_id": [], "similarity": [], "hours_later": [], "tone_gap": []})]
-    if len(one) and len(other):
-        similar = cosines(one, other)
-        for a, b, values in ((one, other, similar), (other, one, similar.T)):
-            later = b["at"].to_numpy()[None, :] - a["at"].to_numpy()[:, None]
-            values = np.where(np.abs(later) <= window_hours * HOUR, values, 0.0)
-            best = np.argsort(-values, axis=1, kind="stable")[:, :k]
-            i, j = np.repeat(np.arange(len(a)), best.shape[1]), best.ravel()
-            i, j = i[values[i, j] > 0], j[values[i, j] > 0]
-            found.append(pd.DataFrame({
-                "article_id": a["article_id"].to_numpy()[i], "related_id": b["article_id"].to_numpy()[j],
-                "similarity": values[i, j], "hours_later": later[i, j] / HOUR,
-                "tone_gap": b["score"].to_numpy()[j] - a["score"].to_numpy()[i]}))
-    return pd.concat(found[1:] or found)
+    best = pd.DataFrame({name: np.array([], kind) for name, kind in (
+        ("article_id", object), ("related_id", object), ("similarity", float), ("hours_later", float), ("tone_gap", float))})
+    others = tiles(pair[~first])
+    for one in tiles(pair[first]):
+        found = [rows for other in others if close(one, other, window_hours) for rows in tile_matches(one, other, k, window_hours)]
+        if found:
+            best = pd.concat([best, *found] if len(best) else found)
+            best = best.sort_values(["similarity", "related_id"], ascending=[False, True]).groupby("article_id").head(k)
+    return best
 
 
 def block_pairs(articles: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
-    """The articles with their block's name, and the pairs of blocks (one, other) to compare."""
+    """The articles with their block's name, and the pairs of blocks (one, other) to compare.
+
+    ``words`` says how many different words an article has; a block holds about ``block`` in all.
+    """
     place = ["source_system", "stretch"]
-    sizes = articles.groupBy(*place).agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
+    sizes = articles.groupBy(*place).agg(F.ceil(F.sum("words") / block).alias("parts"))
     name = F.concat_ws("/", *place, "part")
     placed = (articles.join(sizes, place).withColumn("part", F.pmod(F.xxhash64("article_id"), F.col("parts")))
               .withColumn("block", name).drop("part", "parts"))
@@ -110,7 +141,7 @@ def related_articles(scored: DataFrame, lexicon: DataFrame, k: int = 5, window_h
     articles = materialize(
         scores.select("article_id", "source_system", "score", at.alias("at"), F.floor(at / (window_hours * HOUR)).alias("stretch"))
         .join(article_vectors(scored), "article_id"), "article-vectors")
-    placed, pairs = block_pairs(articles.select("article_id", "source_system", "stretch"), block)
+    placed, pairs = block_pairs(articles.select("article_id", "source_system", "stretch", F.size("terms").alias("words")), block)
     meetings = pairs.select("one", "other", F.explode(F.array("one", "other")).alias("block"))
     rows = (placed.select("article_id", "block").join(meetings, "block").join(articles, "article_id")
             .select("one", "other", "block", "article_id", "at", "score", F.col("terms.token").alias("tokens"),
