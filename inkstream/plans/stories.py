@@ -3,7 +3,8 @@
 Articles are linked if their texts are similar and they came out close together;
 a story is whatever links join. As for related coverage, articles are compared
 in blocks: time is cut into stretches as long as the window, a stretch into
-blocks, and each block meets those of its own stretch and the next.
+blocks of as many words as a task can take, and each block meets those of its
+own stretch and the next.
 
 What a meeting of two blocks returns is not each similar pair, of which many
 copies of one text have very many, but one link for each article: to the first
@@ -21,7 +22,7 @@ from inkstream.functions.times import hours_between
 from inkstream.operators.graph import components
 from inkstream.plans.common import materialize
 from inkstream.plans.gold import SCORING_SQL, _scored
-from inkstream.plans.related import BLOCK, HOUR, WINDOW_HOURS, article_vectors, cosines
+from inkstream.plans.related import BLOCK, HOUR, WINDOW_HOURS, article_vectors, close, cosines, tiles
 
 MIN_SIMILARITY = 0.3
 
@@ -37,29 +38,54 @@ def joined(similar: np.ndarray) -> np.ndarray:
         first = reached
 
 
+def tile_links(one: pd.DataFrame, other: pd.DataFrame, min_similarity: float, window_hours: int) -> np.ndarray:
+    """Pairs of places: each article of two tiles (or one, given twice) with the first that links lead to."""
+    linked = cosines(one, other) >= min_similarity
+    linked &= np.abs(one["at"].to_numpy()[:, None] - other["at"].to_numpy()[None, :]) <= window_hours * HOUR
+    places = one["place"].to_numpy()
+    if one is not other:
+        n = len(one)
+        across, linked = linked, np.zeros((n + len(other),) * 2, bool)
+        linked[:n, n:], linked[n:, :n] = across, across.T
+        places = np.concatenate([places, other["place"].to_numpy()])
+    first = joined(linked)
+    moved = np.flatnonzero(first != np.arange(len(first)))
+    return np.stack([places[moved], places[first[moved]]])
+
+
+def first_linked(nodes: int, links: np.ndarray) -> np.ndarray:
+    """For each node, the first node that ``links``, pairs of nodes, lead to."""
+    first = np.arange(nodes)
+    while True:
+        least, reached = first[links].min(axis=0), first.copy()
+        for side in links:
+            np.minimum.at(reached, side, least)
+        reached = reached[reached]
+        if (reached == first).all():
+            return first
+        first = reached
+
+
 def story_links(pair: pd.DataFrame, min_similarity: float, window_hours: int) -> pd.DataFrame:
     """Links (article_id, other_id) among the articles of two blocks, or within one."""
     pair = pair.sort_values("article_id", ignore_index=True)
-    side = (pair["block"] == pair["other"]).to_numpy() & (pair["one"] != pair["other"]).to_numpy()
-    at = pair["at"].to_numpy()
-    near = np.abs(at[:, None] - at[None, :]) <= window_hours * HOUR
-    if side.any() and not side.all():
-        linked = np.zeros(near.shape, bool)
-        linked[np.ix_(~side, side)] = cosines(pair[~side], pair[side]) >= min_similarity
-        linked |= linked.T
-    elif side.any() or (pair["one"] != pair["other"]).any():
-        return pd.DataFrame({"article_id": [], "other_id": []}, dtype=object)
+    pair["place"] = np.arange(len(pair))
+    ones = tiles(pair[pair["block"] == pair["one"]])
+    if pair["one"].iloc[0] == pair["other"].iloc[0]:
+        meetings = [(one, other) for i, one in enumerate(ones) for other in ones[i:]]
     else:
-        linked = cosines(pair, pair) >= min_similarity
-    first = joined(linked & near)
+        others = tiles(pair[pair["block"] == pair["other"]])
+        meetings = [(one, other) for one in ones for other in others]
+    links = [tile_links(one, other, min_similarity, window_hours) for one, other in meetings if close(one, other, window_hours)]
+    first = first_linked(len(pair), np.concatenate([np.empty((2, 0), int), *links], axis=1))
     moved = np.flatnonzero(first != np.arange(len(first)))
     ids = pair["article_id"].to_numpy(object)
     return pd.DataFrame({"article_id": ids[moved], "other_id": ids[first[moved]]})
 
 
 def time_blocks(articles: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
-    """The articles (article_id, stretch) with their block's name, and the pairs of blocks (one, other) to compare."""
-    sizes = articles.groupBy("stretch").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
+    """The articles (article_id, stretch, words) with their block's name, and the pairs of blocks (one, other) to compare."""
+    sizes = articles.groupBy("stretch").agg(F.ceil(F.sum("words") / block).alias("parts"))
     name = F.concat_ws("/", "stretch", "part")
     placed = (articles.join(sizes, "stretch").withColumn("part", F.pmod(F.xxhash64("article_id"), F.col("parts")))
               .select("article_id", name.alias("block")))
@@ -81,7 +107,7 @@ def stories(scored: DataFrame, min_similarity: float = MIN_SIMILARITY, window_ho
         scored.where(F.col("publication_date").isNotNull())
         .select("article_id", at.alias("at"), F.floor(at / (window_hours * HOUR)).alias("stretch"))
         .join(article_vectors(scored), "article_id"), "article-vectors")
-    placed, pairs = time_blocks(dated.select("article_id", "stretch"), block)
+    placed, pairs = time_blocks(dated.select("article_id", "stretch", F.size("terms").alias("words")), block)
     meetings = pairs.select("one", "other", F.explode(F.array_distinct(F.array("one", "other"))).alias("block"))
     rows = (placed.join(meetings, "block").join(dated, "article_id")
             .select("one", "other", "block", "article_id", "at", F.col("terms.token").alias("tokens"), F.col("terms.weight").alias("weights")))

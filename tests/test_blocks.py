@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from inkstream.plans import related
+from inkstream.plans import related, stories
 
 
 def _pair(one: str, other: str) -> pd.DataFrame:
@@ -36,7 +37,15 @@ def test_blocks_too_far_apart_match_nothing(spark):
     assert found.count() == 0
 
 
+@pytest.mark.parametrize("other", ["a", "b"])
+def test_story_links_do_not_depend_on_tiles(monkeypatch, other):
+    whole = _sorted(stories.story_links(_pair("a", other), 0.5, 24))
+    monkeypatch.setattr(related, "TILE", 7)
+    assert whole and _sorted(stories.story_links(_pair("a", other), 0.5, 24)) == whole
+
+
 def test_many_short_articles_of_few_days_meet_once(spark):
     articles = spark.range(3000).select(F.col("id").cast("string").alias("article_id"), F.lit(1).cast("long").alias("stretch"),
                                         F.when(F.col("id") % 2 == 0, "x").otherwise("y").alias("source_system"), F.lit(100).alias("words"))
     assert related.block_pairs(articles, related.BLOCK)[1].count() == 1
+    assert stories.time_blocks(articles, related.BLOCK)[1].count() == 1
