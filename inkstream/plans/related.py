@@ -118,7 +118,7 @@ def block_pairs(articles: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
     ``words`` says how many different words an article has; a block holds about ``block`` in all.
     """
     place = ["source_system", "stretch"]
-    sizes = articles.groupBy(*place).agg(F.ceil(F.sum("words") / block).alias("parts"))
+    sizes = articles.groupBy(*place).agg(F.least(F.ceil(F.sum("words") / block), F.count(F.lit(1))).alias("parts"))
     name = F.concat_ws("/", *place, "part")
     placed = (articles.join(sizes, place).withColumn("part", F.pmod(F.xxhash64("article_id"), F.col("parts")))
               .withColumn("block", name).drop("part", "parts"))

@@ -85,7 +85,7 @@ def story_links(pair: pd.DataFrame, min_similarity: float, window_hours: int) ->
 
 def time_blocks(articles: DataFrame, block: int) -> tuple[DataFrame, DataFrame]:
     """The articles (article_id, stretch, words) with their block's name, and the pairs of blocks (one, other) to compare."""
-    sizes = articles.groupBy("stretch").agg(F.ceil(F.sum("words") / block).alias("parts"))
+    sizes = articles.groupBy("stretch").agg(F.least(F.ceil(F.sum("words") / block), F.count(F.lit(1))).alias("parts"))
     name = F.concat_ws("/", "stretch", "part")
     placed = (articles.join(sizes, "stretch").withColumn("part", F.pmod(F.xxhash64("article_id"), F.col("parts")))
               .select("article_id", name.alias("block")))
