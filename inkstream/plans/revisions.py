@@ -24,7 +24,7 @@ def body_texts(versions: DataFrame) -> DataFrame:
     bodies = (versions.where(F.col("has_content") & F.col("source_article_id").isNotNull() & (F.length("body") > 0))
               .select(surrogate_key("source_system", "source_article_id").alias("article_id"),
                       F.col("ingested_ts").alias("revised_at"), "source_system", "body").distinct())
-    return (bodies.withColumn("text", html_to_text("body")).where(F.length("text") > 0)
+    return (bodies.withColumn("text", html_to_text("body", versions.sparkSession)).where(F.length("text") > 0)
             .groupBy(*EDIT).agg(F.min("text").alias("text")))
 
 

@@ -135,7 +135,7 @@ def daily_section_volume(spark: SparkSession, root: str, run_date=DEFAULT_RUN_DA
 def html_to_text(spark: SparkSession, root: str) -> DataFrame:
     """Convert stored raw web pages from HTML to plain text."""
     pages = read(spark, root, "pages")
-    return pages.select("page_id", html_text("html").alias("text"))
+    return pages.select("page_id", html_text("html", spark).alias("text"))
 
 
 # Checking SQL for html_to_text (DuckDB): a regular-expression recipe that
