@@ -51,6 +51,8 @@ MOST = 2000
 NO_LANGUAGE = "und"
 # Places in a portion of encoded text.
 PORTION = 1 << 18
+# Phrases that a task hands to Spark at once.
+HANDED = 1 << 14
 # Marks that tell tasks which phrases are frequent; a byte each.
 SLOTS = 1 << 24
 # Share of all words that the first branches hold.
@@ -111,7 +113,11 @@ def encode(docs: DataFrame) -> DataFrame:
 Marks = tuple[np.ndarray, np.ndarray]
 
 
-def _each(encoded: DataFrame, count: Callable[..., tuple[list[bytes], np.ndarray]], *marks: Marks) -> DataFrame:
+# Different phrases and how many of each there are.
+Counts = Iterator[tuple[list[bytes], np.ndarray]]
+
+
+def _each(encoded: DataFrame, count: Callable[..., Counts], *marks: Marks) -> DataFrame:
     """Totals of what ``count`` finds in each portion, given its language, words (from 1), places and the marks of all slots."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = []
@@ -122,17 +128,19 @@ def _each(encoded: DataFrame, count: Callable[..., tuple[list[bytes], np.ndarray
             for row in range(batch.num_rows):
                 language, words, places = (c[row].as_py() for c in batch.columns)
                 words = np.array([b"", *words.split()], object) if words else np.array([b""], object)
-                phrases, n = count(language, words, np.frombuffer(places, np.int32), *tables)
-                yield pa.record_batch([pa.array([language] * len(phrases), pa.string()),
-                                       pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
-                                      ["lang", "phrase", "n"])
+                for phrases, n in count(language, words, np.frombuffer(places, np.int32), *tables):
+                    yield pa.record_batch([pa.array([language] * len(phrases), pa.string()),
+                                           pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n, pa.int64())],
+                                          ["lang", "phrase", "n"])
     return encoded.mapInArrow(task, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def count_words(encoded: DataFrame) -> DataFrame:
     """(lang, phrase, n) of all words."""
-    def count(language: str, words: np.ndarray, places: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-        return words[1:].tolist(), np.bincount(places, minlength=len(words))[1:]
+    def count(language: str, words: np.ndarray, places: np.ndarray) -> Counts:
+        n = np.bincount(places, minlength=len(words))
+        for start in range(1, len(words), HANDED):
+            yield words[start:start + HANDED].tolist(), n[start:start + HANDED]
     return _each(encoded, count)
 
 
@@ -168,13 +176,15 @@ def marks(phrases: DataFrame) -> Marks:
 
 # --- counting ---------------------------------------------------------------------------------
 
-def _count_at(words: np.ndarray, places: np.ndarray, at: np.ndarray, length: int) -> tuple[list[bytes], np.ndarray]:
+def _count_at(words: np.ndarray, places: np.ndarray, at: np.ndarray, length: int) -> Counts:
     """The different phrases of ``length`` words that begin at ``at``, and how many of each there are."""
     code = places[at].astype(np.int64)
     for ahead in range(1, length):
         _, code = np.unique(code * len(words) + places[at + ahead], return_inverse=True)
     _, first, n = np.unique(code, return_index=True, return_counts=True)
-    return [b" ".join(p) for p in words[places[at[first, None] + np.arange(length)]]] if len(first) else [], n
+    for start in range(0, len(first), HANDED):
+        some = at[first[start:start + HANDED], None] + np.arange(length)
+        yield [b" ".join(p) for p in words[places[some]]], n[start:start + HANDED]
 
 
 def _whole(places: np.ndarray, length: int) -> np.ndarray:
@@ -195,7 +205,7 @@ def grow(encoded: DataFrame, levels: Marks, frontier: dict[str, tuple[int, int]]
         tables = [levels, marks(found[-1].withColumn("mark", F.lit(1)))] if found else [levels]
 
         def count(language: str, words: np.ndarray, places: np.ndarray, levels: np.ndarray, going_on: np.ndarray | None = None,
-                  length: int = length) -> tuple[list[bytes], np.ndarray]:
+                  length: int = length) -> Counts:
             slots = _slots(language, words)
             level = levels[_joined(slots, np.arange(len(words)), np.arange(len(words)), 1)]
             level[0] = 0
@@ -216,9 +226,8 @@ def grow(encoded: DataFrame, levels: Marks, frontier: dict[str, tuple[int, int]]
 
 def count_these(encoded: DataFrame, wanted: DataFrame, followed: DataFrame) -> DataFrame:
     """(lang, phrase, n) of the phrases ``wanted``, and of those that are one of ``followed`` with a word before it."""
-    def count(language: str, words: np.ndarray, places: np.ndarray, own: np.ndarray, inner: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    def count(language: str, words: np.ndarray, places: np.ndarray, own: np.ndarray, inner: np.ndarray) -> Counts:
         slots = _slots(language, words)
-        phrases, counts = [], []
         for length in range(2, LONGEST + 1):
             at = _whole(places, length)
             chosen = np.zeros(len(at), bool)
@@ -226,10 +235,7 @@ def count_these(encoded: DataFrame, wanted: DataFrame, followed: DataFrame) -> D
                 chosen |= inner[_joined(slots, places, at + 1, length - 1)] > 0
             if length < LONGEST:
                 chosen |= own[_joined(slots, places, at, length)] > 0
-            found, n = _count_at(words, places, at[chosen], length)
-            phrases += found
-            counts.append(n)
-        return phrases, np.concatenate(counts)
+            yield from _count_at(words, places, at[chosen], length)
 
     return _each(encoded, count, *[marks(p.withColumn("mark", F.lit(1))) for p in (wanted, followed)])
 
@@ -297,7 +303,8 @@ def _level(n: Column | float, least: int) -> Column:
 
 def best_phrases(docs: DataFrame, most: int = MOST, least: int = LEAST) -> DataFrame:
     """The ``most`` best phrases of each language in ``docs`` (lang, text) that occur at least ``least`` times."""
-    encoded = materialize(encode(docs), "encoded-texts")
+    # A portion is about a megabyte. Pages of a hundred rows, the least by default, would take as much memory for each column.
+    encoded = materialize(encode(docs), "encoded-texts", {"parquet.page.size.row.check.min": "1"})
     words = materialize(count_words(encoded), "words")
     totals = materialize(words.groupBy("lang").agg(F.sum("n").alias("n")), "totals")
     vocabulary = materialize(words.where(F.col("n") >= least).withColumn("mark", _level(F.col("n"), least)), "frequent-words")

@@ -99,6 +99,17 @@ def test_phrases_match_a_count_of_all(spark, monkeypatch, most, portion):
     assert sorted(map(tuple, found.collect())) == _plain_phrases(rows, most, 6)
 
 
+def test_phrases_are_handed_over_in_small_pieces(monkeypatch):
+    monkeypatch.setattr(phrases, "HANDED", 7)
+    words = np.array([b"", *(b"w%d" % i for i in range(40))], object)
+    places = np.array(random.Random(5).choices(range(1, 41), k=500), np.int32)
+    pieces = list(phrases._count_at(words, places, np.arange(498), 3))
+    assert {len(found) for found, _ in pieces[:-1]} == {7} and 0 < len(pieces[-1][0]) <= 7
+    text = words[places]
+    assert Counter({p: k for found, n in pieces for p, k in zip(found, n.tolist())}) == Counter(
+        b" ".join(text[i:i + 3]) for i in range(498))
+
+
 def test_no_phrases(spark):
     empty = _docs(spark, [(1, None, None), (2, "too rare to count", "en")])
     assert best_phrases(empty).count() == best_phrases(empty.limit(0)).count() == 0
